@@ -4,8 +4,10 @@ A window with an ORDER BY but no PARTITION BY moves every row into one task.
 These helpers instead range-partition the rows by the sort key, compute a
 per-range summary (a row count or a maximum) on the executors, combine the
 summaries of earlier ranges in a table with one row per range, and finish
-each row with a local window inside its own range.  Both branches read the
-same range exchange, which Spark reuses, so they see the same ranges.
+each row with a local window inside its own range.  Range bounds come from
+sampling, so the range-partitioned rows are checkpointed to the shared
+checkpoint folder once: both branches then read the same ranges, and a lost
+executor cannot make a recomputation disagree with them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewise.session import shared_dir
+
 
 def _range_count(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
@@ -20,6 +24,12 @@ def _range_count(df: DataFrame, num_ranges: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _ranged(df: DataFrame, n: int, keys: list[Column]) -> DataFrame:
+    shared_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+    return ranged.checkpoint(eager=True)
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     renamed = right
     cond = None
@@ -40,9 +50,7 @@ def with_position(df: DataFrame, order: list[Column], group_cols: list[str] | No
     """
     groups = list(group_cols or [])
     n = _range_count(df, num_ranges)
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order).withColumn(
-        "_range", F.spark_partition_id()
-    )
+    ranged = _ranged(df, n, [F.col(g) for g in groups] + list(order))
     counts = ranged.groupBy("_range", *groups).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -59,7 +67,7 @@ def running_max_before(df: DataFrame, order: list[Column], value: str, name: str
                        num_ranges: int | None = None) -> DataFrame:
     """Add the maximum of ``value`` over all rows strictly before each row."""
     n = _range_count(df, num_ranges)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = _ranged(df, n, list(order))
     range_max = ranged.groupBy("_range").agg(F.max(value).alias("_m"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     prior = range_max.select("_range", F.max("_m").over(before).alias("_prior"))
