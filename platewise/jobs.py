@@ -19,7 +19,8 @@ from platewise.operators import (
     star,
 )
 from platewise.plans.fresh import FreshBuild
-from platewise.session import apply_runtime_conf
+from platewise.plans.warehouse import Warehouse
+from platewise.session import apply_runtime_conf, new_work_dir
 from platewise.sources import landing, tables
 
 
@@ -326,3 +327,73 @@ def order_payload_totals(spark: SparkSession, root: str) -> DataFrame:
     apply_runtime_conf(spark)
     return payloads.payload_totals(tables.order_payloads(spark, root))
 
+
+
+# The hourly warehouse job ----------------------------------------------------
+
+def _batch_times(build: FreshBuild) -> list:
+    """Batch times of the candidate files (one per hour of data, a small list)."""
+    return sorted(r[0] for r in build.candidates.select("loaded_at").distinct().collect())
+
+
+def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Run the hourly job over every due batch and report per restaurant.
+
+    The warehouse is written below ``warehouse_root`` (default: a new folder
+    below the shared checkpoint folder); the result is read back from the
+    written summaries.
+    """
+    apply_runtime_conf(spark)
+    wh = Warehouse(spark, warehouse_root or new_work_dir(spark, "warehouse"))
+    wh.run(tables.landing_files(spark, root), tables.landing_rows(spark, root))
+    return wh.restaurant_report()
+
+
+def restart_after_stop(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Drill: stop the job between batches and inside one, then restart it.
+
+    The job runs to the middle batch and stops after a commit; the next run
+    is cut off after its raw load (its files stay ``started``); the restart
+    redoes that batch with its recorded batch time and runs to the end.
+    Returns fact rows and cost per committed batch.
+    """
+    build = _build(spark, root)
+    listing, lines = build.listing, build.lines
+    times = _batch_times(build)
+    wh = Warehouse(spark, warehouse_root or new_work_dir(spark, "restart"))
+    if times:
+        wh.run(listing, lines, until=times[len(times) // 2])
+        interrupted = wh.plan(listing, lines, until=times[(3 * len(times)) // 4])
+        wh.record(interrupted, interrupted.rejected)
+        if interrupted.accepted:
+            wh.record(interrupted, interrupted.accepted, "started")
+            wh.load_raw(interrupted, listing, lines)
+    wh.run(listing, lines)
+    return wh.batch_totals()
+
+
+def retry_failed_batch(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Drill: a batch fails after its raw load and fact write, then is retried.
+
+    The failed run wrote raw, staging, dimensions and the fact partition but
+    never committed; the retry keeps the recorded batch time and overwrites
+    only that batch's partitions, so no sale is added twice or lost.
+    """
+    build = _build(spark, root)
+    listing, lines = build.listing, build.lines
+    times = _batch_times(build)
+    wh = Warehouse(spark, warehouse_root or new_work_dir(spark, "retry"))
+    if times:
+        first = times[len(times) // 3]
+        wh.run(listing, lines, until=first)
+        failed = wh.plan(listing, lines, until=times[len(times) // 2])
+        wh.record(failed, failed.rejected)
+        if failed.accepted:
+            wh.record(failed, failed.accepted, "started")
+            wh.load_raw(failed, listing, lines)
+            wh.stage(failed)
+            wh.update_star(failed)
+        wh.run(listing, lines, until=times[len(times) // 2])
+        wh.run(listing, lines, until=times[len(times) // 2])
+    wh.run(listing, lines)
+    return wh.batch_totals()

@@ -13,12 +13,15 @@ NAME_COLUMNS = {"restaurant_names": "restaurant_name", "food_names": "food_name"
 REQUIRED = ["restaurant_name", "food_name", "first_name", "food_cost", "filename"]
 
 
-def trimmed_sales(raw: DataFrame) -> DataFrame:
-    """Raw rows in the staged shape: singular names, trimmed, cost in cents."""
+def trimmed_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Raw rows in the staged shape: singular names, trimmed, cost in cents.
+
+    ``keep`` names extra columns to pass through unchanged.
+    """
     return raw.select(
         *[trim_spaces(src).alias(dst) for src, dst in NAME_COLUMNS.items()],
         round_cents("food_cost").alias("food_cost"),
-        "filename", "loaded_at", "transaction_id",
+        "filename", "loaded_at", "transaction_id", *keep,
     )
 
 
@@ -30,14 +33,14 @@ def complete(df: DataFrame) -> F.Column:
     return cond
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged sales: every raw row whose names, cost and file are all present.
 
     Names empty after trimming and zero or negative costs stay; identical
     rows stay separate sales.
     """
-    trimmed = trimmed_sales(raw)
-    return trimmed.where(complete(trimmed)).select(*STAGED_COLUMNS)
+    trimmed = trimmed_sales(raw, keep)
+    return trimmed.where(complete(trimmed)).select(*STAGED_COLUMNS, *keep)
 
 
 def trim_report(raw: DataFrame) -> DataFrame:

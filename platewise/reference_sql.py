@@ -555,3 +555,15 @@ SELECT restaurant_name, count(DISTINCT first_name)::BIGINT AS unique_visitors_co
        count(*)::BIGINT AS visitors_count, CAST(sum(food_cost) AS DECIMAL(28,2)) AS earnings
 FROM sales GROUP BY ALL
 """
+
+# Warehouse job ------------------------------------------------------------------
+
+REFRESH_WAREHOUSE = STAGING_CTES + """
+SELECT v.restaurant_name, v.unique_visitors_count, v.visitors_count, e.earnings
+FROM restaurant_visits v LEFT JOIN restaurant_earnings e USING (restaurant_name)
+"""
+
+FACT_ROWS_PER_BATCH = STAGING_CTES + """
+SELECT loaded_at, count(*)::BIGINT AS fact_rows, CAST(sum(food_cost) AS DECIMAL(28,2)) AS cost_total
+FROM staged GROUP BY loaded_at
+"""
