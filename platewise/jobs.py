@@ -29,6 +29,11 @@ def _build(spark: SparkSession, root: str) -> FreshBuild:
     return FreshBuild.from_folder(spark, root)
 
 
+def _shared(spark: SparkSession, root: str) -> FreshBuild:
+    """A build whose sales cube is materialised once, for multi-part reports."""
+    return _build(spark, root).shared()
+
+
 # Landing area and loading ----------------------------------------------------
 
 def landing_file_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -252,11 +257,11 @@ def filter_restaurant(spark: SparkSession, root: str, restaurant: str | None = N
 
 
 def kpi_panel(spark: SparkSession, root: str, restaurant: str | None = None) -> DataFrame:
-    return _build(spark, root).kpi_panel(restaurant)
+    return _shared(spark, root).kpi_panel(restaurant)
 
 
 def kpi_panel_all_selections(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root)
+    b = _shared(spark, root)
     return reports.kpi_panel_all_selections(b.restaurant_visits, b.restaurant_earnings, b.food_sales,
                                             b.customer_visits, reports.restaurant_list(b.dim_restaurant))
 
@@ -267,13 +272,13 @@ def restaurant_series(spark: SparkSession, root: str, restaurant: str | None = N
 
 
 def restaurant_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root)
+    b = _shared(spark, root)
     return reports.restaurant_scorecard(b.restaurant_visits, b.restaurant_earnings, b.food_sales,
                                         b.customer_visits)
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    b = _build(spark, root)
+    b = _shared(spark, root)
     return reports.data_quality_report(b.fact, b.dim_restaurant, b.dim_customer, b.dim_food,
                                        b.restaurant_visits, b.restaurant_earnings, b.food_sales,
                                        b.customer_visits)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.session import shared_dir
+from platewise.session import materialize
 
 
 def _range_count(df: DataFrame, num_ranges: int | None) -> int:
@@ -25,9 +25,8 @@ def _range_count(df: DataFrame, num_ranges: int | None) -> int:
 
 
 def _ranged(df: DataFrame, n: int, keys: list[Column]) -> DataFrame:
-    shared_dir(df.sparkSession)
     ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    return materialize(ranged)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:

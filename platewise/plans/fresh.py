@@ -15,15 +15,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import clean, ingest, rankings, reports, star, summaries
+from platewise.session import materialize
 from platewise.sources import landing, tables
 
 
 class FreshBuild:
     """The warehouse over the given landing listing and landing lines."""
 
-    def __init__(self, files: DataFrame, rows: DataFrame):
+    def __init__(self, files: DataFrame, rows: DataFrame, share_cube: bool = False):
         self.listing = files
         self.lines = rows
+        self.share_cube = share_cube
+
+    def shared(self) -> "FreshBuild":
+        """The same build with the sales cube materialised once, for reports
+        that read several summaries."""
+        return FreshBuild(self.listing, self.lines, share_cube=True)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "FreshBuild":
@@ -82,7 +89,13 @@ class FreshBuild:
     # Summaries --------------------------------------------------------------
     @cached_property
     def cube(self) -> DataFrame:
-        return summaries.cube_from_staged(self.staged)
+        """Orders and revenue per name triple.
+
+        In a shared build it is materialised once, so a report with several
+        parts parses the landing lines once instead of once per part.
+        """
+        cube = summaries.cube_from_staged(self.staged)
+        return materialize(cube) if self.share_cube else cube
 
     @cached_property
     def restaurant_visits(self) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators import clean, ingest, star, summaries
 from platewise.operators.ingest import ARCHIVED, ERROR, STARTED
-from platewise.session import apply_runtime_conf, shared_dir
+from platewise.session import apply_runtime_conf, materialize, shared_dir
 from platewise.sources import landing
 
 NAME_DIMENSIONS = {"dim_restaurant": "restaurant_name", "dim_customer": "first_name", "dim_food": "food_name"}
@@ -130,7 +130,7 @@ class Warehouse:
         parsed = landing.parse_records(due, landing.file_records(lines))
         manifest = ingest.load_manifest(ingest.validate_files(due, parsed))
         offset = state.where(F.col("status").isin(ARCHIVED, ERROR)).agg(F.max("batch_id")).first()[0] or 0
-        files = manifest.withColumn("batch_id", F.col("batch_id") + F.lit(int(offset))).checkpoint(eager=True)
+        files = materialize(manifest.withColumn("batch_id", F.col("batch_id") + F.lit(int(offset))))
         per_batch = files.groupBy("batch_id").agg(F.max((F.col("status") == ERROR).cast("int")).alias("bad"))
         rows = per_batch.orderBy("batch_id").collect()
         return BatchPlan(files, [r.batch_id for r in rows if not r.bad], [r.batch_id for r in rows if r.bad])
@@ -188,7 +188,7 @@ class Warehouse:
         visible = self.commits().select("loaded_at").unionByName(batches).distinct()
         fact = fact.join(visible, "loaded_at", "left_semi")
         dims = [self.table(name, plan.version) for name in NAME_DIMENSIONS]
-        cube = summaries.cube_from_star(fact, *dims)
+        cube = materialize(summaries.cube_from_star(fact, *dims))
         for name, build in SUMMARIES.items():
             self._overwrite(build(cube).withColumn("version", F.lit(plan.version)), name, "version")
 

@@ -71,3 +71,19 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Use it where several consumers read one intermediate result, or where a
+    result must not be recomputed differently (sampled ranges, random ids).
+    The rows are cached only while the checkpoint is written, so the plan is
+    computed once; afterwards they are read back from the reliable copy.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

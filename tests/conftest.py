@@ -10,11 +10,11 @@ from platewise.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="platewise-test-")
-    session = build_session("local[4]", app_name="platewise-tests", shuffle_partitions=8, extra_conf=extra)
+    session = build_session("local[4]", app_name="platewise-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    configured = session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()
+    if not configured:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="platewise-test-"))
     yield session
 
 
