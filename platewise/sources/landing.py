@@ -71,9 +71,11 @@ def parse_records(files: DataFrame, records: DataFrame, keep_arrays: bool = Fals
         header_names("header").alias("_names"),
         F.col("header").startswith(BOM).alias("_bom"),
     )
-    joined = records.join(per_file, "file_id")
-    values = F.when(is_well_quoted("line"), field_values("line"))
-    shaped = joined.withColumn("_values", values).withColumn(
+    # Tokenise before the header join: predicates that later steps push into
+    # the join then read the field array instead of re-running the regex.
+    tokens = records.select("file_id", "line_no", F.when(is_well_quoted("line"), field_values("line")).alias("_values"))
+    joined = tokens.join(per_file, "file_id")
+    shaped = joined.withColumn(
         "_shape_ok", F.coalesce(F.size("_values") == F.size("_names"), F.lit(False))
     )
     fields = []
