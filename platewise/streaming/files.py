@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans.warehouse import Warehouse
+from platewise.sources.csv_files import landing_from_files
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_SCHEMA = "file_id bigint, path string, header string, arrived_at timestamp, byte_size bigint"
 
 
@@ -41,3 +43,34 @@ def ingest_new_files(listing: DataFrame, lines: DataFrame, warehouse: Warehouse,
     writer = listing.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
+
+
+def csv_folder_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """New files below a landing folder, with their content, as a stream."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true"))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.load(root)
+
+
+def ingest_csv_folder(files: DataFrame, root: str, warehouse: Warehouse, checkpoint: str,
+                      available_now: bool = True, interval: str = "1 hour"):
+    """Start the stream of new CSV files into the warehouse job.
+
+    The stream's checkpoint keeps the processed file list, so a restart
+    reads only new files; only ``raw/*.csv`` files are loaded.
+    """
+    def run_batch(batch: DataFrame, epoch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        kept = batch.persist()
+        try:
+            listing, lines = landing_from_files(kept, root)
+            warehouse.run(listing, lines)
+        finally:
+            kept.unpersist()
+
+    writer = files.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+    return writer.start()
