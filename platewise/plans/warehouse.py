@@ -113,20 +113,34 @@ class Warehouse:
         return fact.join(self.commits().select("loaded_at"), "loaded_at", "left_semi").select(*star.FACT_COLUMNS)
 
     # Planning ----------------------------------------------------------------
-    def plan(self, listing: DataFrame, lines: DataFrame, until: dt.datetime | None = None) -> BatchPlan:
+    def plan(self, listing: DataFrame, lines: DataFrame, until: dt.datetime | None = None,
+             run_at: dt.datetime | None = None) -> BatchPlan:
         """Validate the files of every due batch not yet archived or rejected.
 
         ``until`` is the time of the run: batches timed after it are not due.
         Files left ``started`` by an interrupted run keep their batch time.
+        A file whose hour has already been loaded (it arrived after that
+        hour's run, or two runs fell in one hour) joins a batch timed at this
+        run (``run_at``, default now), kept strictly after every recorded
+        batch so batch times never repeat.
         """
         candidates = landing.candidate_files(listing)
         if until is not None:
             candidates = candidates.where(F.col("loaded_at") <= F.lit(until))
         state = self.manifest()
-        done = state.where(F.col("status").isin(ARCHIVED, ERROR)).select("file_id")
+        closed = state.where(F.col("status").isin(ARCHIVED, ERROR))
+        done = closed.select("file_id")
         started = state.where(F.col("status") == STARTED).select("file_id", F.col("loaded_at").alias("_recorded"))
         due = (candidates.join(done, "file_id", "left_anti").join(started, "file_id", "left")
-               .withColumn("loaded_at", F.coalesce("_recorded", "loaded_at")).drop("_recorded"))
+               .withColumn("loaded_at", F.coalesce("_recorded", "loaded_at")))
+        last = closed.agg(F.max("loaded_at")).first()[0]
+        if last is not None:
+            now = run_at or dt.datetime.now()
+            later = max(now, last + dt.timedelta(microseconds=1))
+            due = due.withColumn("loaded_at", F.when(
+                F.col("_recorded").isNull() & (F.col("loaded_at") <= F.lit(last)), F.lit(later)
+            ).otherwise(F.col("loaded_at")))
+        due = due.drop("_recorded")
         parsed = landing.parse_records(due, landing.file_records(lines))
         manifest = ingest.load_manifest(ingest.validate_files(due, parsed))
         offset = state.where(F.col("status").isin(ARCHIVED, ERROR)).agg(F.max("batch_id")).first()[0] or 0
@@ -202,9 +216,10 @@ class Warehouse:
         self.record(plan, plan.accepted)
 
     # The job -----------------------------------------------------------------
-    def run(self, listing: DataFrame, lines: DataFrame, until: dt.datetime | None = None) -> BatchPlan:
+    def run(self, listing: DataFrame, lines: DataFrame, until: dt.datetime | None = None,
+            run_at: dt.datetime | None = None) -> BatchPlan:
         """Process every due batch; with nothing due it writes nothing."""
-        plan = self.plan(listing, lines, until)
+        plan = self.plan(listing, lines, until, run_at)
         self.record(plan, plan.rejected)
         if plan.accepted:
             self.record(plan, plan.accepted, STARTED)
