@@ -77,7 +77,7 @@ class Warehouse:
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if any(sign in str(exc) for sign in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
                 return self.spark.createDataFrame([], schema)
             raise
 
