@@ -8,6 +8,8 @@ notes are matched in linear time without deep backtracking.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ _FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
 WELL_QUOTED = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 _NEXT_FIELD = f",({_FIELD})"
 
+
+def patterns_for(delimiter: str) -> tuple[str, str]:
+    """The well-quoted line pattern and the next-field pattern for a delimiter."""
+    d = re.escape(delimiter)
+    field = f'"(?:[^"]++|"")*+"|[^{d}"]*+'
+    return f"^(?:{field})(?:{d}(?:{field}))*+$", f"{d}({field})"
+
 # A cost is an optional minus sign, digits, and optionally a dot and digits.
 COST_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
@@ -28,15 +37,16 @@ def header_names(header: Column | str) -> Column:
     return F.split(F.regexp_replace(h, f"^{BOM}", ""), ",", -1)
 
 
-def is_well_quoted(line: Column | str) -> Column:
+def is_well_quoted(line: Column | str, delimiter: str = ",") -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    return c.rlike(WELL_QUOTED)
+    return c.rlike(WELL_QUOTED if delimiter == "," else patterns_for(delimiter)[0])
 
 
-def raw_fields(line: Column | str) -> Column:
+def raw_fields(line: Column | str, delimiter: str = ",") -> Column:
     """The fields of a well-quoted line, still quoted as written."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_NEXT_FIELD), 1)
+    pattern = _NEXT_FIELD if delimiter == "," else patterns_for(delimiter)[1]
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), c), F.lit(pattern), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -49,6 +59,6 @@ def unquote(field: Column) -> Column:
     )
 
 
-def field_values(line: Column | str) -> Column:
+def field_values(line: Column | str, delimiter: str = ",") -> Column:
     """Unquoted field values of a well-quoted line as an array."""
-    return F.transform(raw_fields(line), unquote)
+    return F.transform(raw_fields(line, delimiter), unquote)

@@ -402,3 +402,11 @@ def retry_failed_batch(spark: SparkSession, root: str, warehouse_root: str | Non
         wh.run(listing, lines, until=times[len(times) // 2])
     wh.run(listing, lines)
     return wh.batch_totals()
+
+
+def sniff_csv_dialect(spark: SparkSession, root: str) -> DataFrame:
+    """Delimiter, quoting, header presence and column types per candidate file."""
+    from platewise.operators.dialect import sniff_dialect
+
+    b = _build(spark, root)
+    return sniff_dialect(b.candidates, b.records)
