@@ -25,15 +25,31 @@ def cube_from_staged(staged: DataFrame) -> DataFrame:
     )
 
 
-def cube_from_star(fact: DataFrame, dim_restaurant: DataFrame, dim_customer: DataFrame,
-                   dim_food: DataFrame) -> DataFrame:
-    """The sales cube from the stored star: reduce the fact, then join names.
+ID_COLUMNS = ["restaurant_id", "customer_id", "food_id"]
 
-    A fact row whose key has no dimension row keeps a NULL name.
-    """
-    reduced = fact.groupBy("restaurant_id", "customer_id", "food_id").agg(
+
+def reduce_fact(fact: DataFrame) -> DataFrame:
+    """Orders and revenue per (restaurant, customer, food) key triple."""
+    return fact.groupBy(*ID_COLUMNS).agg(
         F.count("transaction_id").alias("orders"), F.sum("food_cost").cast(MONEY_SUM).alias("revenue")
     )
+
+
+def merge_reduced(*parts: DataFrame) -> DataFrame:
+    """Add reduced facts together (orders and revenue are additive)."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*ID_COLUMNS).agg(
+        F.sum("orders").cast("long").alias("orders"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"))
+
+
+def name_reduced(reduced: DataFrame, dim_restaurant: DataFrame, dim_customer: DataFrame,
+                 dim_food: DataFrame) -> DataFrame:
+    """The sales cube: a reduced fact left-joined to the dimension names.
+
+    A key with no dimension row keeps a NULL name.
+    """
     r = dim_restaurant.select(F.col("id").alias("restaurant_id"), "restaurant_name")
     c = dim_customer.select(F.col("id").alias("customer_id"), "first_name")
     f = dim_food.select(F.col("id").alias("food_id"), "food_name")
@@ -43,6 +59,12 @@ def cube_from_star(fact: DataFrame, dim_restaurant: DataFrame, dim_customer: Dat
     )
 
 
+def cube_from_star(fact: DataFrame, dim_restaurant: DataFrame, dim_customer: DataFrame,
+                   dim_food: DataFrame) -> DataFrame:
+    """The sales cube from the stored star: reduce the fact, then join names."""
+    return name_reduced(reduce_fact(fact), dim_restaurant, dim_customer, dim_food)
+
+
 def restaurant_visits(cube: DataFrame) -> DataFrame:
     """Distinct customers and visits (sales) per restaurant."""
     per_customer = cube.groupBy("restaurant_name", "first_name").agg(F.sum("orders").alias("orders"))

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platewise.operators import clean, ingest, star, summaries
+from platewise.operators import clean, ingest, sketches, star, summaries
 from platewise.operators.ingest import ARCHIVED, ERROR, STARTED
 from platewise.session import apply_runtime_conf, materialize, shared_dir
 from platewise.sources import landing
@@ -196,15 +196,29 @@ class Warehouse:
         self._overwrite(star.fact_rows(staged), "fact_sales", "loaded_at")
 
     def rebuild_summaries(self, plan: BatchPlan) -> None:
-        """Rebuild the four summaries from the committed fact plus these batches."""
+        """Rebuild the four summaries for the new version.
+
+        The committed fact is kept reduced to one row per key triple (the
+        ``fact_cube`` table, versioned like the dimensions); a run adds only
+        its own batches to the previous version, so its cost follows the
+        batch and the reduced table, not the whole fact.  The summaries equal
+        a full rebuild from the fact left-joined to the dimensions.
+        """
         fact = self.spark.read.schema(FACT_SCHEMA).parquet(self.path("fact_sales"))
-        batches = plan.files.where(F.col("batch_id").isin(plan.accepted)).select("loaded_at")
-        visible = self.commits().select("loaded_at").unionByName(batches).distinct()
-        fact = fact.join(visible, "loaded_at", "left_semi")
+        batches = plan.files.where(F.col("batch_id").isin(plan.accepted)).select("loaded_at").distinct()
+        delta = summaries.reduce_fact(fact.join(batches, "loaded_at", "left_semi"))
+        current = self.current_version()
+        previous = self.table("fact_cube", current) if current is not None else None
+        reduced = delta if previous is None else summaries.merge_reduced(previous, delta)
+        reduced = materialize(reduced)
+        self._overwrite(reduced.withColumn("version", F.lit(plan.version)), "fact_cube", "version")
         dims = [self.table(name, plan.version) for name in NAME_DIMENSIONS]
-        cube = materialize(summaries.cube_from_star(fact, *dims))
+        cube = materialize(summaries.name_reduced(reduced, *dims))
         for name, build in SUMMARIES.items():
             self._overwrite(build(cube).withColumn("version", F.lit(plan.version)), name, "version")
+        staged = (self.spark.read.parquet(self.path("stg_sales"))
+                  .where(F.col("version").isin(plan.accepted)).drop("version"))
+        self._overwrite(sketches.visitor_sketches(staged), "visitor_sketches", "loaded_at")
 
     def commit(self, plan: BatchPlan) -> None:
         """Make the batches visible, then retire their files."""
@@ -243,6 +257,13 @@ class Warehouse:
         return visits.join(e, visits["restaurant_name"].eqNullSafe(e["_r"]), "left").select(
             "restaurant_name", "unique_visitors_count", "visitors_count", "earnings")
 
+    def approx_unique_visitors(self) -> DataFrame:
+        """Estimated distinct visitors per restaurant, merged from the stored
+        per-batch sketches of committed batches."""
+        states = self.spark.read.parquet(self.path("visitor_sketches"))
+        committed = states.join(self.commits().select("loaded_at"), "loaded_at", "left_semi")
+        return sketches.merge_visitor_sketches(committed)
+
     def batch_totals(self) -> DataFrame:
         """Fact rows and cost total per committed batch."""
         fact = self.fact()

@@ -73,6 +73,11 @@ def test_hourly_job_batch_by_batch_matches_fresh_build(spark, scratch):
         rows(fresh.customer_visits, *fresh.customer_visits.columns)
     statuses = {r.file_id: r.status for r in wh.manifest().collect()}
     assert statuses == {1: "archived", 2: "archived", 3: "archived", 4: "archived"}
+    for name in ("restaurant_visits", "restaurant_earnings", "food_sales"):
+        built = getattr(fresh, name)
+        assert rows(wh.table(name), *built.columns) == rows(built, *built.columns)
+    approx = {r.restaurant_name: r.unique_visitors_estimate for r in wh.approx_unique_visitors().collect()}
+    assert approx == {"east-bar": 1.0, "north-grill": 2.0, "south-cafe": 3.0}
 
 
 def test_retry_after_failure_adds_no_rows(spark, scratch):
