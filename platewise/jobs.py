@@ -410,3 +410,13 @@ def sniff_csv_dialect(spark: SparkSession, root: str) -> DataFrame:
 
     b = _build(spark, root)
     return sniff_dialect(b.candidates, b.records)
+
+
+def sales_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Visits and earnings per restaurant from files and from the message log."""
+    return reports.sales_by_channel(_build(spark, root).staged, message_sales(spark, root))
+
+
+def name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Staged names that differ only by letter case."""
+    return reports.name_variants(_build(spark, root).staged)

@@ -201,3 +201,46 @@ def data_quality_report(fact: DataFrame, dim_restaurant: DataFrame, dim_customer
     return folded.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("check_name"), expr.cast("long").alias("failing")) for name, expr in checks.items()
     ])).alias("c")).select("c.check_name", "c.failing")
+
+
+def sales_by_channel(file_sales: DataFrame, message_sales: DataFrame) -> DataFrame:
+    """Visits and earnings per restaurant from files, from messages and both.
+
+    Names are the only link between the two sources, so rows meet on the
+    exact restaurant name; distinct visitors are counted over both.
+    """
+    def tagged(df: DataFrame, channel: str) -> DataFrame:
+        return df.select("restaurant_name", "first_name", "food_cost", F.lit(channel).alias("channel"))
+
+    both = tagged(file_sales, "file").unionByName(tagged(message_sales, "message"))
+    per_customer = both.groupBy("restaurant_name", "first_name").agg(
+        F.sum((F.col("channel") == "file").cast("long")).alias("fv"),
+        F.sum((F.col("channel") == "message").cast("long")).alias("mv"),
+        F.sum(F.when(F.col("channel") == "file", F.col("food_cost"))).alias("fe"),
+        F.sum(F.when(F.col("channel") == "message", F.col("food_cost"))).alias("me"),
+    )
+    return per_customer.groupBy("restaurant_name").agg(
+        F.sum("fv").cast("long").alias("file_visits"),
+        F.sum("mv").cast("long").alias("message_visits"),
+        F.coalesce(F.sum("fe"), F.lit(0)).cast(MONEY_SUM).alias("file_earnings"),
+        F.coalesce(F.sum("me"), F.lit(0)).cast(MONEY_SUM).alias("message_earnings"),
+        F.count("first_name").cast("long").alias("unique_visitors_count"),
+    )
+
+
+def name_variants(staged: DataFrame) -> DataFrame:
+    """Names that differ only by letter case, per kind, with their sales.
+
+    Each spelling stays its own restaurant, customer or food; the report
+    shows where spellings may be one real name.
+    """
+    stacked = staged.select(F.explode(F.array(
+        F.struct(F.lit("restaurant").alias("kind"), F.col("restaurant_name").alias("name")),
+        F.struct(F.lit("customer").alias("kind"), F.col("first_name").alias("name")),
+        F.struct(F.lit("food").alias("kind"), F.col("food_name").alias("name")),
+    )).alias("n")).select("n.kind", "n.name")
+    spellings = stacked.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("sales"))
+    folded = spellings.withColumn("folded", F.lower("name"))
+    groups = folded.groupBy("kind", "folded").agg(F.count(F.lit(1)).alias("spellings"))
+    return folded.join(groups.where(F.col("spellings") > 1), ["kind", "folded"]).select(
+        "kind", "folded", "name", F.col("sales").cast("long").alias("sales"), F.col("spellings").cast("long"))

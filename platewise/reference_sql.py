@@ -567,3 +567,36 @@ FACT_ROWS_PER_BATCH = STAGING_CTES + """
 SELECT loaded_at, count(*)::BIGINT AS fact_rows, CAST(sum(food_cost) AS DECIMAL(28,2)) AS cost_total
 FROM staged GROUP BY loaded_at
 """
+
+# Added reports ----------------------------------------------------------------
+
+NAME_VARIANTS = STAGING_CTES + """
+, spellings AS (
+    SELECT kind, name, count(*) AS sales FROM (
+        SELECT 'restaurant' AS kind, restaurant_name AS name FROM staged
+        UNION ALL SELECT 'customer', first_name FROM staged
+        UNION ALL SELECT 'food', food_name FROM staged
+    ) GROUP BY kind, name
+),
+folded AS (SELECT *, lower(name) AS folded FROM spellings),
+groups AS (SELECT kind, folded, count(*) AS spellings FROM folded GROUP BY kind, folded HAVING count(*) > 1)
+SELECT f.kind, f.folded, f.name, f.sales::BIGINT AS sales, g.spellings::BIGINT AS spellings
+FROM folded f JOIN groups g USING (kind, folded)
+"""
+
+SALES_BY_CHANNEL = STAGING_CTES + """
+, msg AS (""" + MESSAGE_CTES + """
+    SELECT * FROM sales
+),
+both_channels AS (
+    SELECT restaurant_name, first_name, food_cost, 'file' AS channel FROM staged
+    UNION ALL SELECT restaurant_name, first_name, food_cost, 'message' FROM msg
+)
+SELECT restaurant_name,
+       count(*) FILTER (WHERE channel = 'file')::BIGINT AS file_visits,
+       count(*) FILTER (WHERE channel = 'message')::BIGINT AS message_visits,
+       CAST(coalesce(sum(food_cost) FILTER (WHERE channel = 'file'), 0) AS DECIMAL(28,2)) AS file_earnings,
+       CAST(coalesce(sum(food_cost) FILTER (WHERE channel = 'message'), 0) AS DECIMAL(28,2)) AS message_earnings,
+       count(DISTINCT first_name)::BIGINT AS unique_visitors_count
+FROM both_channels GROUP BY restaurant_name
+"""

@@ -65,6 +65,8 @@ PAIRS = {
     "windowed_restaurant_sales": R.WINDOWED_RESTAURANT_SALES,
     "message_restaurant_summary": R.MESSAGE_RESTAURANT_SUMMARY,
     "refresh_warehouse": R.REFRESH_WAREHOUSE,
+    "sales_by_channel": R.SALES_BY_CHANNEL,
+    "name_variants": R.NAME_VARIANTS,
 }
 ODD = ["parse_landing_lines", "load_manifest", "duplicate_deliveries", "dim_source", "customer_visits",
        "ranked_customer_visits", "kpi_panel_all_selections", "parse_sale_messages", "dedupe_sale_messages",
