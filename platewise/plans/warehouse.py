@@ -162,7 +162,13 @@ class Warehouse:
             self.path("manifest"))
 
     def _overwrite(self, df: DataFrame, name: str, partition: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace the partitions present in ``df``, leaving the others.
+
+        Rows are rebalanced on the partition column first, so each batch or
+        version is written as a few files (AQE splits an oversized one)
+        instead of one small file per task and partition.
+        """
+        (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(name)))
 
     def load_raw(self, plan: BatchPlan, listing: DataFrame, lines: DataFrame) -> None:
@@ -210,10 +216,12 @@ class Warehouse:
         current = self.current_version()
         previous = self.table("fact_cube", current) if current is not None else None
         reduced = delta if previous is None else summaries.merge_reduced(previous, delta)
-        reduced = materialize(reduced)
+        # Each table is written once and read back, so later steps reuse it.
         self._overwrite(reduced.withColumn("version", F.lit(plan.version)), "fact_cube", "version")
         dims = [self.table(name, plan.version) for name in NAME_DIMENSIONS]
-        cube = materialize(summaries.name_reduced(reduced, *dims))
+        named = summaries.name_reduced(self.table("fact_cube", plan.version), *dims)
+        self._overwrite(named.withColumn("version", F.lit(plan.version)), "sales_cube", "version")
+        cube = self.table("sales_cube", plan.version)
         for name, build in SUMMARIES.items():
             self._overwrite(build(cube).withColumn("version", F.lit(plan.version)), name, "version")
         staged = (self.spark.read.parquet(self.path("stg_sales"))
