@@ -29,9 +29,9 @@ def _build(spark: SparkSession, root: str) -> FreshBuild:
     return FreshBuild.from_folder(spark, root)
 
 
-def _shared(spark: SparkSession, root: str) -> FreshBuild:
-    """A build whose sales cube is materialised once, for multi-part reports."""
-    return _build(spark, root).shared()
+def _shared(spark: SparkSession, root: str, what: str = "cube") -> FreshBuild:
+    """A build with one intermediate materialised once, for multi-part reports."""
+    return _build(spark, root).shared(what)
 
 
 # Landing area and loading ----------------------------------------------------
@@ -278,7 +278,7 @@ def restaurant_scorecard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    b = _shared(spark, root)
+    b = _shared(spark, root, "staged")
     return reports.data_quality_report(b.fact, b.dim_restaurant, b.dim_customer, b.dim_food,
                                        b.restaurant_visits, b.restaurant_earnings, b.food_sales,
                                        b.customer_visits)

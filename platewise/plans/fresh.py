@@ -22,15 +22,19 @@ from platewise.sources import landing, tables
 class FreshBuild:
     """The warehouse over the given landing listing and landing lines."""
 
-    def __init__(self, files: DataFrame, rows: DataFrame, share_cube: bool = False):
+    def __init__(self, files: DataFrame, rows: DataFrame, share: str | None = None):
         self.listing = files
         self.lines = rows
-        self.share_cube = share_cube
+        self.share = share
 
-    def shared(self) -> "FreshBuild":
-        """The same build with the sales cube materialised once, for reports
-        that read several summaries."""
-        return FreshBuild(self.listing, self.lines, share_cube=True)
+    def shared(self, what: str = "cube") -> "FreshBuild":
+        """The same build with one intermediate materialised once.
+
+        ``"cube"`` suits reports that read several summaries; ``"staged"``
+        suits reports that also read the fact and the dimensions, which then
+        all derive from one parse of the landing lines (and one set of ids).
+        """
+        return FreshBuild(self.listing, self.lines, share=what)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "FreshBuild":
@@ -63,7 +67,8 @@ class FreshBuild:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return clean.clean_sales(self.raw)
+        staged = clean.clean_sales(self.raw)
+        return materialize(staged) if self.share == "staged" else staged
 
     # Star schema ------------------------------------------------------------
     @cached_property
@@ -95,7 +100,7 @@ class FreshBuild:
         parts parses the landing lines once instead of once per part.
         """
         cube = summaries.cube_from_staged(self.staged)
-        return materialize(cube) if self.share_cube else cube
+        return materialize(cube) if self.share == "cube" else cube
 
     @cached_property
     def restaurant_visits(self) -> DataFrame:
