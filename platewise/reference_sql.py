@@ -600,3 +600,40 @@ SELECT restaurant_name,
        count(DISTINCT first_name)::BIGINT AS unique_visitors_count
 FROM both_channels GROUP BY restaurant_name
 """
+
+# Order payloads ------------------------------------------------------------------
+
+PAYLOAD_CTES = """
+WITH objects AS (
+    SELECT payload_id, payload FROM order_payloads
+    WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+),
+entries AS (
+    SELECT o.payload_id, e.key, e.value, e.type, e.id FROM objects o, json_each(o.payload) e
+),
+invalid AS (
+    SELECT DISTINCT payload_id FROM entries
+    WHERE type NOT IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE')
+),
+valid AS (
+    SELECT payload_id FROM objects WHERE payload_id NOT IN (SELECT payload_id FROM invalid)
+),
+last_values AS (
+    SELECT payload_id, key AS order_id, CAST(CAST(value AS VARCHAR) AS DECIMAL(30,12)) AS amount
+    FROM entries WHERE payload_id IN (SELECT payload_id FROM valid)
+    QUALIFY row_number() OVER (PARTITION BY payload_id, key ORDER BY id DESC) = 1
+)
+"""
+
+ORDER_PAYLOAD_LINES = PAYLOAD_CTES + "SELECT payload_id, order_id, amount FROM last_values"
+
+ORDER_PAYLOAD_TOTALS = PAYLOAD_CTES + """
+, totals AS (
+    SELECT v.payload_id, count(l.order_id)::BIGINT AS orders,
+           CAST(round(coalesce(sum(l.amount), 0), 2) AS DECIMAL(28,2)) AS total_order_value
+    FROM valid v LEFT JOIN last_values l USING (payload_id) GROUP BY v.payload_id
+)
+SELECT p.payload_id, t.payload_id IS NOT NULL AS valid, t.orders, t.total_order_value,
+       'Total order value is: ' || CAST(t.total_order_value AS VARCHAR) AS display
+FROM order_payloads p LEFT JOIN totals t USING (payload_id)
+"""

@@ -68,6 +68,8 @@ def test_payload_totals(spark):
         (9, '{"a": null}'),
         (10, "[1, 2]"),
         (11, '{"a": 1.005}'),
+        (12, '{"a": "3.5", "a": 1.00}'),
+        (13, '{ "a" : 1e2 ,"b":-0.5 }'),
     ]
     df = spark.createDataFrame(rows, "payload_id bigint, payload string").withColumn(
         "received_at", F.current_timestamp())
@@ -75,7 +77,8 @@ def test_payload_totals(spark):
            for r in payloads.payload_totals(df).collect()}
     assert got[1] == (True, 2, Decimal("3.75"), "Total order value is: 3.75")
     assert got[2] == (True, 0, Decimal("0.00"), "Total order value is: 0.00")
-    for bad in (3, 4, 6, 7, 9, 10):
+    assert got[13] == (True, 2, Decimal("99.50"), "Total order value is: 99.50")
+    for bad in (3, 4, 6, 7, 9, 10, 12):
         assert got[bad] == (False, None, None, None), bad
     assert got[5] == (True, 1, Decimal("2.50"), "Total order value is: 2.50")
     assert got[8] == (True, 2, Decimal("15.74"), "Total order value is: 15.74")
@@ -83,7 +86,7 @@ def test_payload_totals(spark):
     lines = {(r.payload_id, r.order_id): r.amount for r in payloads.payload_lines(df).collect()}
     assert lines[(5, "a")] == Decimal("2.5")
     assert lines[(8, "a")] == Decimal("21.390000001")
-    assert {k[0] for k in lines} == {1, 5, 8, 11}
+    assert {k[0] for k in lines} == {1, 5, 8, 11, 13}
 
 
 # Message bodies below are made up for the test.

@@ -67,10 +67,12 @@ PAIRS = {
     "refresh_warehouse": R.REFRESH_WAREHOUSE,
     "sales_by_channel": R.SALES_BY_CHANNEL,
     "name_variants": R.NAME_VARIANTS,
+    "order_payload_lines": R.ORDER_PAYLOAD_LINES,
+    "order_payload_totals": R.ORDER_PAYLOAD_TOTALS,
 }
 ODD = ["parse_landing_lines", "load_manifest", "duplicate_deliveries", "dim_source", "customer_visits",
        "ranked_customer_visits", "kpi_panel_all_selections", "parse_sale_messages", "dedupe_sale_messages",
-       "late_messages", "infer_column_types", "header_variants"]
+       "late_messages", "infer_column_types", "header_variants", "order_payload_lines", "order_payload_totals"]
 
 
 @pytest.fixture(scope="module")
