@@ -49,9 +49,13 @@ class FreshBuild:
     def records(self) -> DataFrame:
         return landing.file_records(self.lines)
 
+    @cached_property
+    def tokens(self) -> DataFrame:
+        return landing.tokenized_records(self.lines)
+
     @cached_property
     def parsed(self) -> DataFrame:
-        return landing.parse_records(self.candidates, self.records)
+        return landing.parse_records(self.candidates, self.tokens)
 
     @cached_property
     def validated(self) -> DataFrame:

@@ -56,6 +56,18 @@ def file_records(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("line") != "").dropDuplicates(["file_id", "line_no"])
 
 
+def tokenized_records(rows: DataFrame) -> DataFrame:
+    """Data lines once each with their field values.
+
+    Lines are tokenised before the de-duplication shuffle, so every plan
+    branch that parses them (validation and loading) reuses one exchange and
+    the regular expressions run once per line.
+    """
+    values = F.when(is_well_quoted("line"), field_values("line")).alias("_values")
+    return rows.where(F.col("line") != "").select("file_id", "line_no", values).dropDuplicates(
+        ["file_id", "line_no"])
+
+
 def parse_records(files: DataFrame, records: DataFrame, keep_arrays: bool = False) -> DataFrame:
     """Fields of every record of the given files, taken by header name.
 
@@ -64,7 +76,8 @@ def parse_records(files: DataFrame, records: DataFrame, keep_arrays: bool = Fals
     header's, or a non-empty cost is not a plain decimal number.  Broken
     quoting or field count null all fields; a bad cost keeps them.  With
     ``keep_arrays`` the header names and field values stay as ``_names`` and
-    ``_values`` for per-column profiling.
+    ``_values`` for per-column profiling.  ``records`` are data lines
+    (:func:`file_records`) or already tokenised (:func:`tokenized_records`).
     """
     per_file = files.select(
         "file_id", "path", "loaded_at",
@@ -73,7 +86,11 @@ def parse_records(files: DataFrame, records: DataFrame, keep_arrays: bool = Fals
     )
     # Tokenise before the header join: predicates that later steps push into
     # the join then read the field array instead of re-running the regex.
-    tokens = records.select("file_id", "line_no", F.when(is_well_quoted("line"), field_values("line")).alias("_values"))
+    if "_values" in records.columns:
+        tokens = records.select("file_id", "line_no", "_values")
+    else:
+        tokens = records.select("file_id", "line_no",
+                                F.when(is_well_quoted("line"), field_values("line")).alias("_values"))
     joined = tokens.join(per_file, "file_id")
     shaped = joined.withColumn(
         "_shape_ok", F.coalesce(F.size("_values") == F.size("_names"), F.lit(False))
