@@ -54,6 +54,7 @@ class BatchPlan:
     files: DataFrame           # manifest rows of the due files, checkpointed
     accepted: list[int]        # accepted batch ids, ascending
     rejected: list[int]
+    base_version: int | None   # committed version the run builds on
 
     @property
     def version(self) -> int | None:
@@ -147,7 +148,8 @@ class Warehouse:
         files = materialize(manifest.withColumn("batch_id", F.col("batch_id") + F.lit(int(offset))))
         per_batch = files.groupBy("batch_id").agg(F.max((F.col("status") == ERROR).cast("int")).alias("bad"))
         rows = per_batch.orderBy("batch_id").collect()
-        return BatchPlan(files, [r.batch_id for r in rows if not r.bad], [r.batch_id for r in rows if r.bad])
+        return BatchPlan(files, [r.batch_id for r in rows if not r.bad], [r.batch_id for r in rows if r.bad],
+                         self.current_version())
 
     # Steps -------------------------------------------------------------------
     def record(self, plan: BatchPlan, batch_ids: list[int], status: str | None = None) -> None:
@@ -191,7 +193,7 @@ class Warehouse:
         """Upsert the dimensions and write the batches' fact partitions."""
         staged = (self.spark.read.parquet(self.path("stg_sales"))
                   .where(F.col("version").isin(plan.accepted)).drop("version"))
-        current = self.current_version()
+        current = plan.base_version
         for name, col in NAME_DIMENSIONS.items():
             existing = self.table(name, current) if current is not None else None
             dim = star.upsert_name_dimension(existing, staged, col)
@@ -213,7 +215,7 @@ class Warehouse:
         fact = self.spark.read.schema(FACT_SCHEMA).parquet(self.path("fact_sales"))
         batches = plan.files.where(F.col("batch_id").isin(plan.accepted)).select("loaded_at").distinct()
         delta = summaries.reduce_fact(fact.join(batches, "loaded_at", "left_semi"))
-        current = self.current_version()
+        current = plan.base_version
         previous = self.table("fact_cube", current) if current is not None else None
         reduced = delta if previous is None else summaries.merge_reduced(previous, delta)
         # Each table is written once and read back, so later steps reuse it.
