@@ -6,7 +6,8 @@ Tables live below one root folder (the catalog), passed in by the caller:
   begins (with its batch time), then ``archived`` or ``error``;
 * ``commits``   append-only log of committed batches and table versions;
 * ``raw_sales``, ``stg_sales``: one ``version`` partition per batch;
-* ``dim_*`` and the four summaries: one ``version`` partition per commit;
+* ``dim_*``, the reduced fact, the sales cube, the four summaries and the
+  per-batch visitor sketches: one ``version`` partition per commit;
 * ``fact_sales``: partitioned by ``loaded_at``, one partition per batch.
 
 Writes replace only their own partitions (dynamic partition overwrite), and
@@ -228,7 +229,8 @@ class Warehouse:
             self._overwrite(build(cube).withColumn("version", F.lit(plan.version)), name, "version")
         staged = (self.spark.read.parquet(self.path("stg_sales"))
                   .where(F.col("version").isin(plan.accepted)).drop("version"))
-        self._overwrite(sketches.visitor_sketches(staged), "visitor_sketches", "loaded_at")
+        states = sketches.visitor_sketches(staged).withColumn("version", F.lit(plan.version))
+        self._overwrite(states, "visitor_sketches", "version")
 
     def commit(self, plan: BatchPlan) -> None:
         """Make the batches visible, then retire their files."""
@@ -271,7 +273,7 @@ class Warehouse:
         """Estimated distinct visitors per restaurant, merged from the stored
         per-batch sketches of committed batches."""
         states = self.spark.read.parquet(self.path("visitor_sketches"))
-        committed = states.join(self.commits().select("loaded_at"), "loaded_at", "left_semi")
+        committed = states.join(self.commits().select("loaded_at", "version"), ["loaded_at", "version"], "left_semi")
         return sketches.merge_visitor_sketches(committed)
 
     def batch_totals(self) -> DataFrame:
