@@ -1,6 +1,7 @@
 """Ready-to-run jobs: each takes a session and a data folder and returns the
 result as a DataFrame.  The folder holds the landed tables as Parquet
-(``landing_files``, ``landing_rows``, ``sale_messages``, ``order_payloads``).
+(``landing_files``, ``landing_rows``, ``sale_messages``, ``order_payloads``);
+the landing jobs also accept a landing folder of CSV files instead.
 """
 
 from __future__ import annotations
@@ -43,8 +44,7 @@ def landing_file_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_header_columns(spark: SparkSession, root: str) -> DataFrame:
     """Every listed file's header split into ordered column names."""
-    apply_runtime_conf(spark)
-    return landing.header_columns(tables.landing_files(spark, root))
+    return landing.header_columns(_build(spark, root).listing)
 
 
 def parse_landing_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -350,7 +350,7 @@ def refresh_warehouse(spark: SparkSession, root: str, warehouse_root: str | None
     """
     apply_runtime_conf(spark)
     wh = Warehouse(spark, warehouse_root or new_work_dir(spark, "warehouse"))
-    wh.run(tables.landing_files(spark, root), tables.landing_rows(spark, root))
+    wh.run(*tables.landing_source(spark, root))
     return wh.restaurant_report()
 
 

@@ -38,7 +38,8 @@ class FreshBuild:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "FreshBuild":
-        return cls(tables.landing_files(spark, root), tables.landing_rows(spark, root))
+        """From landed tables or from a landing folder of CSV files."""
+        return cls(*tables.landing_source(spark, root))
 
     # Ingest -----------------------------------------------------------------
     @cached_property

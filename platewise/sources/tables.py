@@ -41,3 +41,25 @@ def sale_messages(spark: SparkSession, root: str) -> DataFrame:
 def order_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Received order-value maps."""
     return read_table(spark, root, "order_payloads", PAYLOAD_COLUMNS)
+
+
+def _missing(exc: Exception) -> bool:
+    return any(sign in str(exc) for sign in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA"))
+
+
+def landing_source(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The landing listing and lines of a folder.
+
+    A folder holding the landed tables (``landing_files.parquet`` and
+    ``landing_rows.parquet``) is read as tables; any other folder is read as
+    a landing area of CSV files.
+    """
+    try:
+        listing = landing_files(spark, root)
+    except Exception as exc:
+        if not _missing(exc):
+            raise
+        from platewise.sources.csv_files import read_landing_folder
+
+        return read_landing_folder(spark, root)
+    return listing, landing_rows(spark, root)

@@ -51,3 +51,13 @@ def test_folder_stream_loads_new_files_once(spark, scratch):
     ingest_csv_folder(csv_folder_stream(spark, root), root, wh, checkpoint).awaitTermination()
     assert wh.fact().count() == 9
     assert {r.status for r in wh.manifest().collect()} == {"archived"}
+
+
+def test_jobs_accept_a_csv_landing_folder(spark):
+    from platewise import jobs
+
+    root = tempfile.mkdtemp(prefix="landing-")
+    _write(root, "raw/a.csv", A_CSV)
+    _write(root, "raw/b.csv", B_CSV)
+    top = {r.restaurant_name: r.food_name for r in jobs.most_popular_dish_fresh_build(spark, root).collect()}
+    assert top == {"north-grill": "soup", "south-cafe": "tea"}
