@@ -52,7 +52,7 @@ class FreshBuild:
 
     @cached_property
     def tokens(self) -> DataFrame:
-        return landing.tokenized_records(self.lines)
+        return landing.tokenized_records(self.lines, self.candidates)
 
     @cached_property
     def parsed(self) -> DataFrame:

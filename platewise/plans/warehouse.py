@@ -88,7 +88,8 @@ class Warehouse:
 
     def manifest(self) -> DataFrame:
         """The latest recorded status of every file (a file-level table)."""
-        w = Window.partitionBy("file_id").orderBy(F.desc("recorded_at"))
+        final = F.when(F.col("status") == STARTED, F.lit(0)).otherwise(F.lit(1))
+        w = Window.partitionBy("file_id").orderBy(F.desc("recorded_at"), F.desc(final))
         return (self.manifest_log().withColumn("_n", F.row_number().over(w)).where("_n = 1")
                 .drop("_n", "recorded_at"))
 
@@ -143,7 +144,7 @@ class Warehouse:
                 F.col("_recorded").isNull() & (F.col("loaded_at") <= F.lit(last)), F.lit(later)
             ).otherwise(F.col("loaded_at")))
         due = due.drop("_recorded")
-        parsed = landing.parse_records(due, landing.tokenized_records(lines))
+        parsed = landing.parse_records(due, landing.tokenized_records(lines, due))
         manifest = ingest.load_manifest(ingest.validate_files(due, parsed))
         offset = state.where(F.col("status").isin(ARCHIVED, ERROR)).agg(F.max("batch_id")).first()[0] or 0
         files = materialize(manifest.withColumn("batch_id", F.col("batch_id") + F.lit(int(offset))))
@@ -179,7 +180,7 @@ class Warehouse:
         accepted = plan.files.where(F.col("batch_id").isin(plan.accepted))
         files = landing.candidate_files(listing).drop("loaded_at").join(
             accepted.select("file_id", "loaded_at"), "file_id")
-        parsed = landing.parse_records(files, landing.tokenized_records(lines))
+        parsed = landing.parse_records(files, landing.tokenized_records(lines, files))
         raw = ingest.load_raw(accepted, parsed).join(
             accepted.select("filename", "loaded_at", F.col("batch_id").alias("version")).distinct(),
             ["filename", "loaded_at"])

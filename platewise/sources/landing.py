@@ -56,13 +56,17 @@ def file_records(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("line") != "").dropDuplicates(["file_id", "line_no"])
 
 
-def tokenized_records(rows: DataFrame) -> DataFrame:
+def tokenized_records(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Data lines once each with their field values.
 
+    Only lines of ``files`` (when given) are kept, before any other work, so
+    an hourly run touches its own files' lines and not the landing history.
     Lines are tokenised before the de-duplication shuffle, so every plan
     branch that parses them (validation and loading) reuses one exchange and
     the regular expressions run once per line.
     """
+    if files is not None:
+        rows = rows.join(files.select("file_id"), "file_id", "left_semi")
     values = F.when(is_well_quoted("line"), field_values("line")).alias("_values")
     return rows.where(F.col("line") != "").select("file_id", "line_no", values).dropDuplicates(
         ["file_id", "line_no"])
