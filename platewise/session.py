@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 # Settings every platewise job expects.  Timestamps are reported in UTC, AQE
 # re-plans joins and shuffle sizes at run time (its broadcast conversion is the
 # size check for joins against tables that grow with the data), and duplicate
-# keys in JSON objects keep their last value.
+# keys in JSON objects keep their last value.  A union does not report its
+# inputs' partitioning: with that reporting on, joining two unions of inputs
+# with different partition counts fails to plan ("Can't zip RDDs").
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,6 +21,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
