@@ -8,7 +8,9 @@ Tables live below one root folder (the catalog), passed in by the caller:
 * ``raw_sales``, ``stg_sales``: one ``version`` partition per batch;
 * ``dim_*``, the reduced fact, the sales cube, the four summaries and the
   per-batch visitor sketches: one ``version`` partition per commit;
-* ``fact_sales``: partitioned by ``loaded_at``, one partition per batch.
+* ``fact_sales``: partitioned by ``loaded_at``, one partition per batch;
+* ``runs``: the tokenised lines of each run's due files, written once per
+  run (a new folder each time) and read by its validation and raw load.
 
 Writes replace only their own partitions (dynamic partition overwrite), and
 readers see only committed versions, so a batch that fails half-way is
@@ -24,6 +26,7 @@ name occurs in, and summaries are rebuilt from the whole committed fact.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -56,6 +59,7 @@ class BatchPlan:
     accepted: list[int]        # accepted batch ids, ascending
     rejected: list[int]
     base_version: int | None   # committed version the run builds on
+    tokens: str | None = None  # folder of the due files' tokenised lines
 
     @property
     def version(self) -> int | None:
@@ -144,14 +148,21 @@ class Warehouse:
                 F.col("_recorded").isNull() & (F.col("loaded_at") <= F.lit(last)), F.lit(later)
             ).otherwise(F.col("loaded_at")))
         due = due.drop("_recorded")
-        parsed = landing.parse_records(due, landing.tokenized_records(lines, due))
+        if due.isEmpty():
+            empty = self.spark.createDataFrame([], MANIFEST_SCHEMA).drop("recorded_at")
+            return BatchPlan(empty, [], [], self.current_version())
+        # The due lines are tokenised once and written for this run; both
+        # validation and the raw load read them back.
+        tokens = f"{self.path('runs')}/{uuid.uuid4().hex}"
+        landing.tokenized_records(lines, due).write.parquet(tokens)
+        parsed = landing.parse_records(due, self.spark.read.parquet(tokens))
         manifest = ingest.load_manifest(ingest.validate_files(due, parsed))
         offset = state.where(F.col("status").isin(ARCHIVED, ERROR)).agg(F.max("batch_id")).first()[0] or 0
         files = materialize(manifest.withColumn("batch_id", F.col("batch_id") + F.lit(int(offset))))
         per_batch = files.groupBy("batch_id").agg(F.max((F.col("status") == ERROR).cast("int")).alias("bad"))
         rows = per_batch.orderBy("batch_id").collect()
         return BatchPlan(files, [r.batch_id for r in rows if not r.bad], [r.batch_id for r in rows if r.bad],
-                         self.current_version())
+                         self.current_version(), tokens)
 
     # Steps -------------------------------------------------------------------
     def record(self, plan: BatchPlan, batch_ids: list[int], status: str | None = None) -> None:
@@ -180,7 +191,11 @@ class Warehouse:
         accepted = plan.files.where(F.col("batch_id").isin(plan.accepted))
         files = landing.candidate_files(listing).drop("loaded_at").join(
             accepted.select("file_id", "loaded_at"), "file_id")
-        parsed = landing.parse_records(files, landing.tokenized_records(lines, files))
+        if plan.tokens is not None:
+            records = self.spark.read.parquet(plan.tokens).join(files.select("file_id"), "file_id", "left_semi")
+        else:
+            records = landing.tokenized_records(lines, files)
+        parsed = landing.parse_records(files, records)
         raw = ingest.load_raw(accepted, parsed).join(
             accepted.select("filename", "loaded_at", F.col("batch_id").alias("version")).distinct(),
             ["filename", "loaded_at"])
