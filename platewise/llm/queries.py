@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import language_id, outliers, packing, sharding, toxicity, url_rules
+from platewise.llm import jaccard_join, language_id, outliers, packing, sharding, toxicity, url_rules
 from platewise.sources.tables import read_table
 
 SHARDS = 24
@@ -42,6 +42,11 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
     return outliers.reject_outliers(read_table(spark, root, "documents", ["doc_id", "text", "lang", "source"]))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose three-word shingles agree by 90 percent or more."""
+    return jaccard_join.link_similar(read_table(spark, root, "documents", ["doc_id", "text"]), size=3, percent=90)
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pack every document's tokens into sequences of 4096."""
     return packing.pack(read_table(spark, root, "documents", ["doc_id", "text"]), tokenizer_file(), SEQUENCE_TOKENS)

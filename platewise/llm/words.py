@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 
 
 @dataclass
@@ -67,3 +68,36 @@ def with_columns(batch: pa.RecordBatch, names: list[str], **values) -> pa.Record
     """The named columns of a batch followed by new ones."""
     arrays = [batch[n] for n in names] + [v if isinstance(v, pa.Array) else pa.array(v) for v in values.values()]
     return pa.RecordBatch.from_arrays(arrays, [*names, *values])
+
+
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each word, equal in every process."""
+    values = np.array(words.to_pylist(), object)
+    return hash_array(values, categorize=False) if len(values) else np.zeros(0, np.uint64)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit integers."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every text's word windows of ``size``, in order, and each text's offsets.
+
+    A text with fewer words has its whole sequence as one; one without words has none.
+    """
+    words = split_words(texts)
+    hashes = word_hashes(words.distinct)[words.index]
+    counts = np.diff(words.offsets)
+    out = np.zeros(len(hashes), np.uint64)
+    for i in range(size):
+        shifted = np.zeros(len(hashes), np.uint64)
+        shifted[: len(hashes) - i] = hashes[i:]
+        # Words behind the end of a short text do not belong to it.
+        inside = np.arange(len(hashes)) + i < np.repeat(words.offsets[1:], counts)
+        out = mixed(out + np.where(inside, shifted, np.uint64(i))) if i else mixed(shifted)
+    place = np.arange(len(hashes)) - np.repeat(words.offsets[:-1], counts)
+    whole = place <= np.repeat(np.maximum(counts - size, 0), counts)
+    return out[whole], np.concatenate([[0], np.cumsum(whole)])[words.offsets]
