@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import jaccard_join, language_id, outliers, packing, sharding, toxicity, url_rules
+from platewise.llm import jaccard_join, language_id, outliers, packing, sharding, suffix_index, toxicity, url_rules
 from platewise.sources.tables import read_table
 
 SHARDS = 24
@@ -47,6 +47,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return jaccard_join.link_similar(read_table(spark, root, "documents", ["doc_id", "text"]), size=3, percent=90)
 
 
+def remove_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Strip every document of 50-byte strings that a document with a smaller id has too."""
+    return suffix_index.remove_repeats(read_table(spark, root, "documents", ["doc_id", "text"]), length=50)
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pack every document's tokens into sequences of 4096."""
     return packing.pack(read_table(spark, root, "documents", ["doc_id", "text"]), tokenizer_file(), SEQUENCE_TOKENS)
