@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import jaccard_join, language_id, outliers, packing, sharding, suffix_index, toxicity, url_rules
+from platewise.llm import compact_windows, jaccard_join, language_id, outliers, packing, sharding, suffix_index, templates, toxicity, url_rules
 from platewise.sources.tables import read_table
 
 SHARDS = 24
@@ -37,6 +37,12 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
+def find_benchmark_questions(spark: SparkSession, root: str) -> DataFrame:
+    """List the benchmark questions that documents hold, with other numbers or names too."""
+    return templates.find_questions(read_table(spark, root, "documents", ["doc_id", "text"]),
+                                    read_table(spark, root, "benchmark", ["item_id", "text"]))
+
+
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of every document, and whether it passes as ordinary text of its language and source."""
     return outliers.reject_outliers(read_table(spark, root, "documents", ["doc_id", "text", "lang", "source"]))
@@ -52,6 +58,11 @@ def remove_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     return suffix_index.remove_repeats(read_table(spark, root, "documents", ["doc_id", "text"]), length=50)
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """List the passages of 50 words or more that nearly repeat one of an earlier document."""
+    return compact_windows.repeated_passages(read_table(spark, root, "documents", ["doc_id", "text"]))
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pack every document's tokens into sequences of 4096."""
     return packing.pack(read_table(spark, root, "documents", ["doc_id", "text"]), tokenizer_file(), SEQUENCE_TOKENS)
