@@ -126,13 +126,15 @@ def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
                 owner = np.searchsorted(offsets, at, "right") - 1
                 place = np.stack([first, at, last]) - offsets[owner]
                 key = mixed(hashes[at] + np.uint64(function)).view(np.int64)
-                # The slice's first document stands for it; its other documents are linked to that one.
+                # The slice's first document stands for it; its others are linked to that one and to the one before.
                 order = np.lexsort((ids[owner], key))
                 new = np.concatenate([[True], key[order][1:] != key[order][:-1]])[: len(order)]
                 lead = ids[owner[order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]]]
-                arrays = [key[order], ids[owner[order]], *place[:, order].astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(order), function, np.int32)), *map(pa.array, arrays), pa.array(lead, mask=new)], names)
+                before = np.concatenate([lead[:1], ids[owner[order]][:-1]])
+                for others, rows in ((lead, np.arange(len(order))), (before, np.flatnonzero(~new & (before != lead)))):
+                    arrays = [key[order][rows], ids[owner[order[rows]]], *place[:, order[rows]].astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(rows), function, np.int32)), *map(pa.array, arrays), pa.array(others[rows], mask=new[rows])], names)
 
     names = ["function", "signature", "doc_id", "first", "least", "last", "other"]
     signed = saved(docs.mapInArrow(sign, "function int, signature long, doc_id long, first int, least int, last int, other long"), "compact-windows")
