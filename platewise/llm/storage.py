@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from platewise.session import new_work_dir
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, tidy: bool = False) -> DataFrame:
     """Write a table once below ``spark.checkpoint.dir`` and read it back.
 
     Later steps then neither compute it again nor depend on any one executor.
+    With ``tidy``, Spark is led to delete the shuffle files behind the table at
+    once: it does so when the driver collects its garbage.
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, schema = df.sparkSession, df.schema
+    if tidy:
+        del df
+        gc.collect()
+        spark._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)

@@ -26,7 +26,7 @@ from platewise.llm.words import mixed, text_slices
 
 GRAM = 12
 LONGEST_STRETCH = 48  # strings that start in one stretch
-BYTES_PER_PART = 16 << 20
+BYTES_PER_PART = 8 << 20
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -80,7 +80,7 @@ class SuffixLevels:
         self.levels.append(level)
 
     def earliest(self, keys: np.ndarray) -> np.ndarray:
-        """The earliest document with each suffix."""
+        """The earliest document with each suffix; sorted keys scan the arrays in step."""
         found = np.full(len(keys), np.iinfo(np.int64).max)
         for level, docs in self.levels:
             at = np.minimum(np.searchsorted(level, keys), max(len(level) - 1, 0))
@@ -174,9 +174,13 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             for gram, packed in zip(grams, part["stretches"], strict=True):
                 batches.append(_suffixes(zstandard.decompress(packed), np.isin(gram, shared), length))
                 keys, count, own, _, ids, _ = batches[-1]
-                index.add(keys, np.repeat(ids[own], count))
-            for keys, count, own, start, ids, versions in batches:
-                again = np.flatnonzero(index.earliest(keys) < np.repeat(ids[own], count))
+                order = np.argsort(keys)
+                batches[-1] = (order, *batches[-1])
+                index.add(keys[order], np.repeat(ids[own], count)[order])
+            for order, keys, count, own, start, ids, versions in batches:
+                earliest = np.empty(len(keys), np.int64)
+                earliest[order] = index.earliest(keys[order])
+                again = np.flatnonzero(earliest < np.repeat(ids[own], count))
                 run = np.concatenate([[True], (np.diff(again) > 1) | (np.diff(np.repeat(np.arange(len(count)), count)[again]) > 0)])[: len(again)]
                 at, who = spread(start, count)[again], np.repeat(own, count)[again]
                 edge = np.flatnonzero(run)
@@ -224,7 +228,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, bytes_per_part: int = BYTE
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     docs = docs.withColumn("order_id", F.coalesce("doc_id", F.lit((1 << 63) - 1))).withColumn("version", F.xxhash64("text"))
     total = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    found = saved(repeated_spans(docs, length, total // bytes_per_part + 1), "repeated-spans")
+    found = saved(repeated_spans(docs, length, total // bytes_per_part + 1), "repeated-spans", tidy=True)
     spans = found.groupBy("doc_id", "version").agg(F.collect_list("spans").alias("spans")).withColumnRenamed("doc_id", "order_id")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
