@@ -26,7 +26,7 @@ from platewise.llm.words import mixed, text_slices
 
 GRAM = 12
 LONGEST_STRETCH = 48  # strings that start in one stretch
-BYTES_PER_PART = 8 << 20
+BYTES_PER_PART = 4 << 20
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -104,7 +104,7 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
     ``version`` is a hash of the text and tells apart rows that share an id.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         for batch in text_slices(batches, max_bytes=8 << 20):
             texts = pc.cast(batch["text"], pa.large_binary())
             offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
