@@ -1,15 +1,15 @@
 """Link documents whose sets of word n-grams are nearly equal, by a prefix-tree join.
 
-All n-grams share one global order, rarest first.  Sets that are similar enough
-must have one of their first few n-grams in common, so documents that share one
-fall into a block, and only blocks are compared.  Within a block the ordered
-sets form a prefix tree: a search carries its overlap down shared branches and
-leaves every subtree whose remaining lengths can no longer reach the threshold.
+A hash deals each set's n-grams into more segments than similar sets can differ
+in, so such sets have a whole segment in common.  Documents that share a segment
+fall into a block, and only blocks are compared.  Within a block the sets, all in
+one global order, form a prefix tree: a search carries its overlap down shared
+branches and leaves every subtree whose remaining lengths can no longer reach
+the threshold.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +24,6 @@ from platewise.llm.storage import saved
 from platewise.llm.words import mixed, shingles, text_slices
 
 BLOCK_ROWS = 3000  # documents that one task compares at a time
-PARTS = 64
 
 
 def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -33,37 +32,45 @@ def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
-def _common_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How common n-grams are, on a logarithmic scale, by the last bits of their hash.
+def segments(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(set, key) of the segments by which similar sets find each other.
 
-    The table has about four places for each document and 2**24 at most, one byte each.
+    Sets are compared by size class: from one power of two to the next, and a set
+    that could match a larger one of the next class is dealt out for that class
+    too.  Two similar sets differ in ``most`` n-grams at most, each of which spoils
+    one segment.  Empty segments say nothing; only a set with more of them than
+    there are segments to spare reports them as well, so that no match is lost.
     """
-    bits = min(24, max(16, math.ceil(math.log2(4 * docs.count() + 1))))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << bits, np.int32)
-        for batch in text_slices(batches):
-            for own in ngram_sets(batch["text"], size):
-                seen[(own & np.uint64((1 << bits) - 1)).astype(np.int64)] += 1
-        yield pa.RecordBatch.from_pydict({"part": pa.array(range(PARTS), pa.int32()), "seen": [x.tobytes() for x in np.split(seen, PARTS)]})
-
-    def add(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.int32).astype(np.int64) for x in part["seen"])
-        level = np.minimum(255, np.rint(8 * np.log2(1 + total))).astype(np.uint8)
-        return pd.DataFrame({"part": part["part"][:1], "level": [level.tobytes()]})
-
-    counted = docs.select("text").mapInArrow(count, "part int, seen binary")
-    levels = {r[0]: r[1] for r in counted.groupBy("part").applyInPandas(add, "part int, level binary").collect()}
-    return np.frombuffer(b"".join(levels[i] for i in range(PARTS)), np.uint8) if levels else np.zeros(1 << bits, np.uint8)
-
-
-def in_global_order(own: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """A set's n-grams, rarest first and then by hash."""
-    return own[np.argsort(levels[(own & np.uint64(len(levels) - 1)).astype(np.int64)], kind="stable")]
+    size = np.array([len(s) for s in sets], np.int64)
+    own = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
+    following = np.flatnonzero((size > 0) & (100 * size >= percent * (2 << own)))
+    owner = np.concatenate([np.flatnonzero(size > 0), following])
+    level = np.concatenate([own[size > 0], own[following] + 1])
+    most = (100 - percent) * 2 * ((2 << level) - 1) // (100 + percent)
+    owner, level, most = owner[most > 0], level[most > 0], most[most > 0]  # smaller sets match only if equal
+    if not len(owner):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    spare = 2 + most // 16
+    count = most + 1 + spare
+    first = np.cumsum(count) - count
+    grams = np.concatenate([sets[i] for i in owner])
+    deal = np.repeat(np.arange(len(owner)), size[owner])
+    place = first[deal] + (mixed(grams) % count[deal].astype(np.uint64)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    used, start = np.unique(place[order], return_index=True)
+    total = np.zeros(int(count.sum()), np.uint64)
+    total[used] = np.add.reduceat(mixed(grams[order] + np.uint64(1)), start)
+    deal = np.repeat(np.arange(len(owner)), count)
+    empty = np.ones(len(total), bool)
+    empty[used] = False
+    short = np.bincount(deal, weights=empty, minlength=len(owner)) > spare
+    key = mixed(total + mixed((level[deal] * (1 << 40) + np.arange(len(total)) - first[deal]).astype(np.uint64)))
+    report = ~empty | short[deal]
+    return owner[deal[report]], key[report]
 
 
 class PrefixTree:
-    """Ordered sets as a tree of shared runs; sets leave it once they are found."""
+    """Sorted sets as a tree of shared runs; sets leave it once they are found."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
@@ -106,13 +113,9 @@ class PrefixTree:
             node["alive"] -= 1
             node = node["parent"]
 
-    def similar(self, i: int, present: np.ndarray, rank: np.ndarray) -> list[int]:
-        """Sets in the tree that are similar enough to set ``i``.
-
-        ``present`` marks the elements of set ``i``; ``rank`` gives the place of
-        every element in the global order.
-        """
-        size, own_rank, found = len(self.sets[i]), rank[self.sets[i]], []
+    def similar(self, i: int, present: np.ndarray) -> list[int]:
+        """Sets in the tree that are similar enough to set ``i``, whose elements ``present`` marks."""
+        size, found = len(self.sets[i]), []
         need = lambda other: self.percent * (size + other) / (100 + self.percent)  # overlap for the threshold
         stack = [(self.root, 0)]
         while stack:
@@ -122,7 +125,7 @@ class PrefixTree:
             run, depth = node["run"], node["end"]
             if len(run):
                 overlap += int(np.count_nonzero(present[run]))
-                ahead = size - int(np.searchsorted(own_rank, rank[run[-1]], "right"))
+                ahead = size - int(np.searchsorted(self.sets[i], run[-1], "right"))
                 if overlap + min(ahead, node["high"] - depth) < need(node["low"]) - 1e-6 \
                         or node["high"] - depth + overlap < need(node["high"]) - 1e-6:
                     continue
@@ -131,18 +134,17 @@ class PrefixTree:
         return found
 
 
-def linked_groups(sets: list[np.ndarray], levels: np.ndarray, percent: int) -> np.ndarray:
+def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set that a chain of similar sets leads to.
 
     A found set leaves the tree, so a group of near copies costs about one
     search over it and not one for each pair.
     """
     group = np.arange(len(sets))
-    ordered = [in_global_order(s, levels) for s in sets]
-    values, codes = np.unique(np.concatenate(ordered), return_inverse=True) if sets else (np.zeros(0, np.uint64), [])
-    coded = np.split(codes, np.cumsum([len(s) for s in ordered])[:-1])
-    rank = np.empty(len(values), np.int64)
-    rank[np.searchsorted(values, in_global_order(values, levels))] = np.arange(len(values))
+    if not sets:
+        return group
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    coded = np.split(codes, np.cumsum([len(s) for s in sets])[:-1])
     tree, present, waiting = PrefixTree(coded, percent), np.zeros(len(values), bool), set(range(len(sets)))
     for first in range(len(sets)):
         if first not in waiting:
@@ -153,7 +155,7 @@ def linked_groups(sets: list[np.ndarray], levels: np.ndarray, percent: int) -> n
         while frontier and tree.root["alive"]:
             i = frontier.pop()
             present[coded[i]] = True
-            for j in tree.similar(i, present, rank):
+            for j in tree.similar(i, present):
                 group[j] = first
                 waiting.discard(j)
                 tree.remove(j)
@@ -170,9 +172,8 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     null texts link with nothing.  Rows with a null id keep a null component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    levels = _common_levels(docs, size)
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             ids, sets = batch["doc_id"].to_numpy(zero_copy_only=False), ngram_sets(batch["text"], size)
             counts = np.array([len(s) for s in sets], np.int64)
@@ -180,29 +181,27 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
             total = np.array([int(s.sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
             other = np.array([int(mixed_sum(s)) for s in sets], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), pa.array(total), pa.array(other), pa.nulls(len(sets), pa.int64())], names)
-            heads = [in_global_order(s, levels)[: len(s) - -(-percent * len(s) // 100) + 1] if k else s[:0]
-                     for s, k in zip(sets, known, strict=True)]
-            owner = np.repeat(np.arange(len(sets)), [len(h) for h in heads])
+            owner, keys = segments([s if k else s[:0] for s, k in zip(sets, known, strict=True)], percent)
             if not len(owner):
                 continue
-            # One row a slice for each n-gram; other documents that have it link to that row's.
-            grams, first, where = np.unique(np.concatenate(heads), return_index=True, return_inverse=True)
+            # One row a slice for each segment; other documents that have it link to that row's.
+            keys, first, where = np.unique(keys, return_index=True, return_inverse=True)
             pairs = np.unique(np.stack([ids[owner], ids[owner[first[where]]]], 1)[owner != owner[first[where]]], axis=0).astype(np.int64)
             nothing = pa.nulls(len(pairs), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), nothing, nothing, pa.array(pairs[:, 1]), nothing], names)
-            nothing = pa.nulls(len(grams), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(ids[owner[first]].astype(np.int64)), nothing, nothing, nothing, pa.array(grams.view(np.int64))], names)
+            nothing = pa.nulls(len(keys), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(ids[owner[first]].astype(np.int64)), nothing, nothing, nothing, pa.array(keys.view(np.int64))], names)
 
-    names = ["doc_id", "n_shingles", "set_sum", "other", "gram"]
-    marks = saved(docs.mapInArrow(prefixes, "doc_id long, n_shingles long, set_sum long, other long, gram long"), "ngram-marks")
+    names = ["doc_id", "n_shingles", "set_sum", "other", "segment"]
+    marks = saved(docs.mapInArrow(deal, "doc_id long, n_shingles long, set_sum long, other long, segment long"), "set-segments")
     listed = marks.where("n_shingles is not null")
     # Documents with one and the same set are a class; its smallest document stands for it.
     of_class = ["n_shingles", "set_sum", "other"]
     usable = listed.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy(*of_class).agg(F.min("doc_id").alias("least"))
     equal = saved(usable.join(classes, of_class).select("doc_id", "least"), "ngram-classes")
-    shared = marks.where("gram is not null").select("doc_id", F.min("doc_id").over(Window.partitionBy("gram")).alias("least"))
-    near = marks.where("gram is null and n_shingles is null").select("doc_id", "other")
+    shared = marks.where("segment is not null").select("doc_id", F.min("doc_id").over(Window.partitionBy("segment")).alias("least"))
+    near = marks.where("segment is null and n_shingles is null").select("doc_id", "other")
     blocks = components(shared.where("doc_id <> least").union(near).toDF("a", "b"))
     blocks = blocks.select("node", "root").union(blocks.select("root", "root").distinct())
     members = blocks.join(equal.where("doc_id = least").select("doc_id").distinct(), F.col("node") == F.col("doc_id")).select("doc_id", "root")
@@ -218,7 +217,7 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     def join_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.drop_duplicates("doc_id").sort_values("doc_id")
         ids = block["doc_id"].to_numpy()
-        group = linked_groups(ngram_sets(pa.array(block["text"], pa.string()), size), levels, percent)
+        group = linked_groups(ngram_sets(pa.array(block["text"], pa.string()), size), percent)
         found = group != np.arange(len(group))
         return pd.DataFrame({"a": ids[found], "b": ids[group[found]]})
 
