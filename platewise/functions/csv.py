@@ -25,8 +25,8 @@ def patterns_for(delimiter: str) -> tuple[str, str]:
     return f"^(?:{field})(?:{d}(?:{field}))*+$", f"{d}({field})"
 
 # A cost is an optional minus sign, digits, and optionally a dot and digits.
-COST_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^-?[0-9]+$"
+COST_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 BOM = "﻿"
 

@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.operators import clean, ingest, sketches, star, summaries
 from platewise.operators.ingest import ARCHIVED, ERROR, STARTED
@@ -74,12 +75,13 @@ class Warehouse:
         shared_dir(spark)
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas = {}  # of the tables written by this object
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     # Logs --------------------------------------------------------------------
-    def _read_log(self, name: str, schema: str) -> DataFrame:
+    def _read_log(self, name: str, schema: str | StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
         except Exception as exc:
@@ -110,7 +112,19 @@ class Warehouse:
         v = self.current_version() if version is None else version
         if v is None:
             return None
-        return self.spark.read.parquet(self.path(name)).where(F.col("version") == v).drop("version")
+        stored = self._stored(name)
+        return None if stored is None else stored.where(F.col("version") == v).drop("version")
+
+    def _stored(self, name: str) -> DataFrame | None:
+        """A stored table; None if it never got a row and its columns are not known here."""
+        if name in self._schemas:
+            return self._read_log(name, self._schemas[name])
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except Exception as exc:
+            if any(sign in str(exc) for sign in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
+                return None
+            raise
 
     def fact(self) -> DataFrame | None:
         """Fact rows of committed batches only."""
@@ -157,13 +171,28 @@ class Warehouse:
         landing.tokenized_records(lines, due).write.parquet(tokens)
         parsed = landing.parse_records(due, self.spark.read.parquet(tokens))
         manifest = ingest.load_manifest(ingest.validate_files(due, parsed))
-        offset = state.where(F.col("status").isin(ARCHIVED, ERROR)).agg(F.max("batch_id")).first()[0] or 0
-        files = materialize(manifest.withColumn("batch_id", F.col("batch_id") + F.lit(int(offset))))
+        files = materialize(self._with_recorded_ids(manifest, state))
         per_batch = files.groupBy("batch_id").agg(F.max((F.col("status") == ERROR).cast("int")).alias("bad"))
         rows = per_batch.orderBy("batch_id").collect()
         return BatchPlan(files, [r.batch_id for r in rows if not r.bad], [r.batch_id for r in rows if r.bad],
                          self.current_version(), tokens)
 
+    def _with_recorded_ids(self, manifest: DataFrame, state: DataFrame) -> DataFrame:
+        """Number the planned batches: an interrupted batch keeps its id, so that
+        its retry replaces what it stored; others continue after every recorded id."""
+        recorded = state.where(F.col("status") == STARTED).select("file_id", F.col("batch_id").alias("_kept"))
+        batches = (manifest.join(recorded, "file_id", "left").groupBy("batch_id").agg(F.max("_kept").alias("kept"))
+                   .orderBy("batch_id").collect())  # one row for each hour that is due
+        following = (state.agg(F.max("batch_id")).first()[0] or 0) + 1
+        ids = []
+        for batch in batches:
+            ids.append((batch.batch_id, batch.kept or following))
+            following += batch.kept is None
+        planned = self.spark.createDataFrame(ids, "batch_id long, _id long")
+        id_type = manifest.schema["batch_id"].dataType
+        return (manifest.join(F.broadcast(planned), "batch_id").withColumn("batch_id", F.col("_id").cast(id_type))
+                .select(*manifest.columns))
+
     # Steps -------------------------------------------------------------------
     def record(self, plan: BatchPlan, batch_ids: list[int], status: str | None = None) -> None:
         """Append file statuses for the batches (default: their planned status)."""
@@ -183,6 +212,7 @@ class Warehouse:
         version is written as a few files (AQE splits an oversized one)
         instead of one small file per task and partition.
         """
+        self._schemas[name] = df.schema
         (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(name)))
 
@@ -203,12 +233,12 @@ class Warehouse:
 
     def stage(self, plan: BatchPlan) -> None:
         """Clean the batches' raw rows, read back so their ids are fixed."""
-        raw = self.spark.read.parquet(self.path("raw_sales")).where(F.col("version").isin(plan.accepted))
+        raw = self._stored("raw_sales").where(F.col("version").isin(plan.accepted))
         self._overwrite(clean.clean_sales(raw, keep=("version",)), "stg_sales", "version")
 
     def update_star(self, plan: BatchPlan) -> None:
         """Upsert the dimensions and write the batches' fact partitions."""
-        staged = (self.spark.read.parquet(self.path("stg_sales"))
+        staged = (self._stored("stg_sales")
                   .where(F.col("version").isin(plan.accepted)).drop("version"))
         current = plan.base_version
         for name, col in NAME_DIMENSIONS.items():
@@ -243,7 +273,7 @@ class Warehouse:
         cube = self.table("sales_cube", plan.version)
         for name, build in SUMMARIES.items():
             self._overwrite(build(cube).withColumn("version", F.lit(plan.version)), name, "version")
-        staged = (self.spark.read.parquet(self.path("stg_sales"))
+        staged = (self._stored("stg_sales")
                   .where(F.col("version").isin(plan.accepted)).drop("version"))
         states = sketches.visitor_sketches(staged).withColumn("version", F.lit(plan.version))
         self._overwrite(states, "visitor_sketches", "version")

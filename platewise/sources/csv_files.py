@@ -36,7 +36,7 @@ def landing_from_files(files: DataFrame, root: str) -> tuple[DataFrame, DataFram
     """Listing and line relations from binaryFile rows (batch or micro-batch)."""
     base = _root_path(root) + "/"
     start = F.instr("path", base)
-    relative = F.when(start > 0, F.expr(f"substring(path, instr(path, '{base}') + {len(base)})")).otherwise(
+    relative = F.when(start > 0, F.col("path").substr(start + len(base), F.length("path"))).otherwise(
         F.col("path"))
     text = F.decode("content", "UTF-8")
     # Every line ends with a terminator, so the piece after the last one is

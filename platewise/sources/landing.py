@@ -25,7 +25,7 @@ NOTE_COLUMN = "note"
 PARSED_COLUMNS = SALE_COLUMNS + [NOTE_COLUMN]
 
 # Files the hourly loader picks up: directly in raw/, named *.csv (exact case).
-CANDIDATE_PATH = r"^raw/[^/]*\.csv$"
+CANDIDATE_PATH = r"^raw/[^/]*\.csv\z"
 
 
 def candidate_files(files: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def header_columns(files: DataFrame) -> DataFrame:
 
 def file_records(rows: DataFrame) -> DataFrame:
     """Data lines once each: listing copies collapse and empty lines drop."""
-    return rows.where(F.col("line") != "").dropDuplicates(["file_id", "line_no"])
+    return rows.where(F.col("line") != "").select("file_id", "line_no", "line").distinct()
 
 
 def tokenized_records(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
@@ -68,8 +68,7 @@ def tokenized_records(rows: DataFrame, files: DataFrame | None = None) -> DataFr
     if files is not None:
         rows = rows.join(files.select("file_id"), "file_id", "left_semi")
     values = F.when(is_well_quoted("line"), field_values("line")).alias("_values")
-    return rows.where(F.col("line") != "").select("file_id", "line_no", values).dropDuplicates(
-        ["file_id", "line_no"])
+    return rows.where(F.col("line") != "").select("file_id", "line_no", values).distinct()
 
 
 def parse_records(files: DataFrame, records: DataFrame, keep_arrays: bool = False) -> DataFrame:
