@@ -188,9 +188,11 @@ def without_repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFr
     spans = repeated_passages(docs, passage).groupBy("doc_id").agg(F.collect_set(F.array("first_word", "last_word")).alias("spans"))
     marked = docs.join(spans.withColumnRenamed("doc_id", "of_doc"), F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
 
+    columns = docs.columns
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array([cut_words(t, s) for t, s in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)], pa.string())
-            yield pa.RecordBatch.from_arrays([texts if c == "text" else batch[c] for c in docs.columns], docs.columns)
+            yield pa.RecordBatch.from_arrays([texts if c == "text" else batch[c] for c in columns], columns)
 
-    return marked.select(*docs.columns, "spans").mapInArrow(cut, docs.schema)
+    return marked.select(*columns, "spans").mapInArrow(cut, docs.schema)

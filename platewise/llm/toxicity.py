@@ -141,20 +141,19 @@ def fit_words(insults: list[str], counts: np.ndarray, plain: list[str],
 
 
 def unrelated(words: BatchWords, names: np.ndarray, rounds: int = 4) -> np.ndarray:
-    """Which texts stay when near copies of earlier ones go, by min-hashes of their long words.
+    """Which texts stay when near copies of earlier ones go: those that share two min-hashes of their longer words.
 
     Without this, every word of a toxic text with many copies would look like an insult.
     """
     owners, stay = words.owners(), np.ones(len(words.offsets) - 1, bool)
-    long = np.array([len(w) > 8 for w in names], bool)
+    long = np.array([len(w) > 5 for w in names], bool)
+    owners, used = owners[long[words.index]], words.index[long[words.index]]
     for seed in range(rounds):
-        chance = np.random.default_rng(seed).random(len(names))
-        lowest = np.full(len(stay), np.inf)
-        used = long[words.index]
-        np.minimum.at(lowest, owners[used], chance[words.index[used]])
-        _, first = np.unique(lowest, return_index=True)
-        again = np.isfinite(lowest)
-        again[first] = False
+        lowest = np.full((2, len(stay)), np.inf)
+        for hashes, own in zip(np.random.default_rng(seed).random((2, len(names))), lowest, strict=True):
+            np.minimum.at(own, owners, hashes[used])
+        again = np.isfinite(lowest[0])
+        again[np.unique(lowest, axis=1, return_index=True)[1]] = False
         stay &= ~again
     return stay
 
