@@ -127,7 +127,9 @@ def fit_words(insults: list[str], counts: np.ndarray, plain: list[str],
     values, vectors = np.linalg.eigh(marks @ marks.T)
     good = values > 1e-4 * values.max()
     to_map = vectors[:, good] / np.sqrt(values[good])
-    x = np.column_stack([profiles(insults + plain, used) @ marks.T @ to_map, np.ones(len(insults) + len(plain))])
+    words, to_map = insults + plain, marks.T @ to_map
+    x = np.concatenate([profiles(words[i: i + 1000], used) @ to_map for i in range(0, len(words), 1000)])
+    x = np.column_stack([x, np.ones(len(x))])
     y = np.repeat([1.0, -1.0], [len(insults), len(plain)])
     share = np.concatenate([counts / counts.sum(), np.full(len(plain), 1 / len(plain))]) / 2
     beta, penalty = np.zeros(x.shape[1]), 1e-5 * np.eye(x.shape[1])
@@ -136,7 +138,7 @@ def fit_words(insults: list[str], counts: np.ndarray, plain: list[str],
         rows = x[inside] * share[inside, None]
         beta = np.linalg.solve(rows.T @ x[inside] + penalty, rows.T @ y[inside])
     weights = np.zeros(LETTERS ** 4, np.float32)
-    weights[used] = marks.T @ (to_map @ beta[:-1])
+    weights[used] = to_map @ beta[:-1]
     return weights, float(beta[-1])
 
 
