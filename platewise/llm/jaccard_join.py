@@ -35,18 +35,21 @@ def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 def segments(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(set, key) of the segments by which similar sets find each other.
 
-    Sets are compared by size class: from one power of two to the next, and a set
-    that could match a larger one of the next class is dealt out for that class
-    too.  Two similar sets differ in ``most`` n-grams at most, each of which spoils
+    Sets are compared by size class.  Each class is so wide that a set can match
+    larger ones in its own and the next class alone; it is dealt out for both.  Two similar sets differ in ``most`` n-grams at most, each of which spoils
     one segment.  Empty segments say nothing; only a set with more of them than
     there are segments to spare reports them as well, so that no match is lost.
     """
     size = np.array([len(s) for s in sets], np.int64)
-    own = np.floor(np.log2(np.maximum(size, 1))).astype(np.int64)
-    following = np.flatnonzero((size > 0) & (100 * size >= percent * (2 << own)))
+    edges = [1]
+    while edges[-2:][0] <= size.max(initial=0):
+        edges.append(max(edges[-1] + 1, -(-edges[-1] * 100 // percent)))
+    edges = np.array([*edges, edges[-1] * 100 // percent + 2], np.int64)
+    own = np.searchsorted(edges, np.maximum(size, 1), "right") - 1
+    following = np.flatnonzero((size > 0) & (100 * size >= percent * edges[own + 1]))
     owner = np.concatenate([np.flatnonzero(size > 0), following])
     level = np.concatenate([own[size > 0], own[following] + 1])
-    most = (100 - percent) * 2 * ((2 << level) - 1) // (100 + percent)
+    most = (100 - percent) * 2 * (edges[level + 1] - 1) // (100 + percent)
     owner, level, most = owner[most > 0], level[most > 0], most[most > 0]  # smaller sets match only if equal
     if not len(owner):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
