@@ -1,8 +1,8 @@
 """Link documents whose sets of word n-grams are nearly equal, by a prefix-tree join.
 
-A hash deals each set's n-grams into more segments than similar sets can differ
-in, so such sets have a whole segment in common.  Documents that share a segment
-fall into a block, and only blocks are compared.  Within a block the sets, all in
+Sets this similar have one of their rarest n-grams in common, so lines that many
+documents share bring none together.  Documents that share such an n-gram fall
+into a block, and only blocks are compared.  Within a block the sets, all in
 one global order, form a prefix tree: a search carries its overlap down shared
 branches and leaves every subtree whose remaining lengths can no longer reach
 the threshold.
@@ -10,6 +10,7 @@ the threshold.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +22,14 @@ from pyspark.sql import functions as F
 
 from platewise.llm.components import components
 from platewise.llm.storage import saved
-from platewise.llm.words import mixed, shingles, text_slices
+from platewise.llm.words import filled, mixed, shingles, text_slices
 
 BLOCK_ROWS = 3000  # documents that one task compares at a time
+PART_BYTES = 16 << 20  # text whose n-grams one task counts
+
+#: Rows about a document, a slice of documents, or a slice's n-grams in one part of the corpus.
+MARKS = ("doc_id long, n_shingles long, set_sum long, other long, slice string, part long, ids binary, "
+            "numbers binary, counts binary")
 
 
 def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -32,44 +38,28 @@ def ngram_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
-def segments(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set, key) of the segments by which similar sets find each other.
+def place_in_corpus(sets: list[np.ndarray], parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places of all n-grams, sorted, and for each n-gram the index of its own.
 
-    Sets are compared by size class.  Each class is so wide that a set can match
-    larger ones in its own and the next class alone; it is dealt out for both.  Two similar sets differ in ``most`` n-grams at most, each of which spoils
-    one segment.  Empty segments say nothing; only a set with more of them than
-    there are segments to spare reports them as well, so that no match is lost.
+    A place is 2**32 times a part of the corpus' n-grams plus a number within it.
+    N-grams that share a place only look more frequent than they are.
     """
-    size = np.array([len(s) for s in sets], np.int64)
-    edges = [1]
-    while edges[-2:][0] <= size.max(initial=0):
-        edges.append(max(edges[-1] + 1, -(-edges[-1] * 100 // percent)))
-    edges = np.array([*edges, edges[-1] * 100 // percent + 2], np.int64)
-    own = np.searchsorted(edges, np.maximum(size, 1), "right") - 1
-    following = np.flatnonzero((size > 0) & (100 * size >= percent * edges[own + 1]))
-    owner = np.concatenate([np.flatnonzero(size > 0), following])
-    level = np.concatenate([own[size > 0], own[following] + 1])
-    most = (100 - percent) * 2 * (edges[level + 1] - 1) // (100 + percent)
-    owner, level, most = owner[most > 0], level[most > 0], most[most > 0]  # smaller sets match only if equal
-    if not len(owner):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    spare = 2 + most // 16
-    count = most + 1 + spare
-    first = np.cumsum(count) - count
-    grams = np.concatenate([sets[i] for i in owner])
-    deal = np.repeat(np.arange(len(owner)), size[owner])
-    place = first[deal] + (mixed(grams) % count[deal].astype(np.uint64)).astype(np.int64)
-    order = np.argsort(place, kind="stable")
-    used, start = np.unique(place[order], return_index=True)
-    total = np.zeros(int(count.sum()), np.uint64)
-    total[used] = np.add.reduceat(mixed(grams[order] + np.uint64(1)), start)
-    deal = np.repeat(np.arange(len(owner)), count)
-    empty = np.ones(len(total), bool)
-    empty[used] = False
-    short = np.bincount(deal, weights=empty, minlength=len(owner)) > spare
-    key = mixed(total + mixed((level[deal] * (1 << 40) + np.arange(len(total)) - first[deal]).astype(np.uint64)))
-    report = ~empty | short[deal]
-    return owner[deal[report]], key[report]
+    return np.unique(np.concatenate(sets) % np.uint64(parts << 32), return_inverse=True)
+
+
+def rarest(order: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(set, n-gram) of the rarest n-grams, so many that similar sets have one of them in common.
+
+    ``order`` has all sets' n-grams, one set after another, as numbers in one
+    global order.  At most n - ceil(n * percent / 100) of a set's n may be missing
+    in a similar one, so the first of the shared ones is among one more than that.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = order[np.lexsort((order, owner))]
+    start = np.cumsum(sizes) - sizes
+    last = order[start + sizes - (percent * sizes + 99) // 100]
+    chosen = order <= last[owner]  # with everything that ties with the last one
+    return owner[chosen], order[chosen]
 
 
 class PrefixTree:
@@ -175,36 +165,70 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     null texts link with nothing.  Rows with a null id keep a null component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids, sets = batch["doc_id"].to_numpy(zero_copy_only=False), ngram_sets(batch["text"], size)
-            counts = np.array([len(s) for s in sets], np.int64)
-            known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-            total = np.array([int(s.sum(dtype=np.uint64)) for s in sets], np.uint64).view(np.int64)
-            other = np.array([int(mixed_sum(s)) for s in sets], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(counts), pa.array(total), pa.array(other), pa.nulls(len(sets), pa.int64())], names)
-            owner, keys = segments([s if k else s[:0] for s, k in zip(sets, known, strict=True)], percent)
-            if not len(owner):
+            sets = ngram_sets(batch["text"], size)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            total = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+            other = np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)
+            yield filled(MARKS, doc_id=batch["doc_id"], n_shingles=sizes, set_sum=total, other=other)
+            used = np.flatnonzero(batch["doc_id"].is_valid().to_numpy(zero_copy_only=False) & (sizes > 0))
+            if not len(used):
                 continue
-            # One row a slice for each segment; other documents that have it link to that row's.
-            keys, first, where = np.unique(keys, return_index=True, return_inverse=True)
-            pairs = np.unique(np.stack([ids[owner], ids[owner[first[where]]]], 1)[owner != owner[first[where]]], axis=0).astype(np.int64)
-            nothing = pa.nulls(len(pairs), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), nothing, nothing, pa.array(pairs[:, 1]), nothing], names)
-            nothing = pa.nulls(len(keys), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(ids[owner[first]].astype(np.int64)), nothing, nothing, nothing, pa.array(keys.view(np.int64))], names)
-
-    names = ["doc_id", "n_shingles", "set_sum", "other", "segment"]
-    marks = saved(docs.mapInArrow(deal, "doc_id long, n_shingles long, set_sum long, other long, segment long"), "set-segments")
-    listed = marks.where("n_shingles is not null")
+            places, index = place_in_corpus([sets[i] for i in used], parts)
+            name, ids = uuid.uuid4().hex, batch["doc_id"].take(pa.array(used)).to_numpy()
+            yield filled(MARKS, slice=[name], ids=[ids.tobytes()], numbers=[index.astype(np.int32).tobytes()], counts=[sizes[used].tobytes()])
+            counts = np.minimum(np.bincount(index), 255).astype(np.uint8)
+            found, start = np.unique(places >> np.uint64(32), return_index=True)
+            ends = [*start[1:], len(places)]
+            yield filled(MARKS, slice=[name] * len(found), part=found.astype(np.int64),
+                         numbers=[places[a:b].astype(np.uint32).tobytes() for a, b in zip(start, ends, strict=True)],
+                         counts=[counts[a:b].tobytes() for a, b in zip(start, ends, strict=True)])
+
+    def rank(part: pd.DataFrame) -> pd.DataFrame:
+        """How frequent each n-gram of one part is; 0 for those of one document alone."""
+        numbers = [np.frombuffer(n, np.uint32) for n in part["numbers"]]
+        _, index = np.unique(np.concatenate(numbers), return_inverse=True)
+        total = np.bincount(index, np.frombuffer(b"".join(part["counts"]), np.uint8))
+        ranks = np.split(np.minimum(4 * np.log2(total), 255).astype(np.uint8)[index], np.cumsum([len(n) for n in numbers])[:-1])
+        return pd.DataFrame({"slice": part["slice"], "part": part["part"], "ranks": [r.tobytes() for r in ranks],
+                             "shared": [n[r > 0].tobytes() for n, r in zip(numbers, ranks, strict=True)]})
+
+    def choose(held: pd.DataFrame, ranked: pd.DataFrame) -> pd.DataFrame:
+        """The rarest n-grams of a slice's documents, without those that no other document has."""
+        ranked = ranked.sort_values("part")
+        ranks = np.frombuffer(b"".join(ranked["ranks"]), np.uint8).astype(np.uint64)
+        order = ranks << np.uint64(56)
+        order[ranks > 0] += np.concatenate([np.frombuffer(s, np.uint32) + (np.uint64(p) << np.uint64(32))
+                                            for p, s in zip(ranked["part"], ranked["shared"], strict=True)])
+        ids = np.frombuffer(held["ids"].iloc[0], np.int64)
+        order = order[np.frombuffer(held["numbers"].iloc[0], np.int32)]
+        owner, grams = rarest(order, np.frombuffer(held["counts"].iloc[0], np.int64), percent)
+        owner, grams = ids[owner[grams > 0]], grams[grams > 0]
+        # One row a slice for each n-gram; other documents that have it link to that row's.
+        keys, first, where = np.unique(grams, return_index=True, return_inverse=True)
+        pairs = np.unique(np.stack([owner, owner[first[where]]], 1), axis=0)
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        return pd.DataFrame({"doc_id": np.concatenate([owner[first], pairs[:, 0]]),
+                             "gram": pd.array(np.concatenate([keys.view(np.int64), pairs[:, 1]]), "Int64"),
+                             "linked": np.repeat([False, True], [len(keys), len(pairs)])})
+
+    marks = saved(docs.mapInArrow(read, MARKS), "ngram-slices")
+    listed = marks.where("n_shingles is not null").select("doc_id", "n_shingles", "set_sum", "other")
     # Documents with one and the same set are a class; its smallest document stands for it.
     of_class = ["n_shingles", "set_sum", "other"]
     usable = listed.where("n_shingles > 0 and doc_id is not null")
     classes = usable.groupBy(*of_class).agg(F.min("doc_id").alias("least"))
     equal = saved(usable.join(classes, of_class).select("doc_id", "least"), "ngram-classes")
-    shared = marks.where("segment is not null").select("doc_id", F.min("doc_id").over(Window.partitionBy("segment")).alias("least"))
-    near = marks.where("segment is null and n_shingles is null").select("doc_id", "other")
+    ranked = marks.where("part is not null").select("slice", "part", "numbers", "counts").groupBy("part").applyInPandas(
+        rank, "slice string, part long, ranks binary, shared binary")
+    held = marks.where("ids is not null").select("slice", "ids", "numbers", "counts")
+    chosen = saved(held.groupBy("slice").cogroup(ranked.groupBy("slice")).applyInPandas(
+        choose, "doc_id long, gram long, linked boolean"), "rarest-ngrams")
+    shared = chosen.where("not linked").select("doc_id", F.min("doc_id").over(Window.partitionBy("gram")).alias("least"))
+    near = chosen.where("linked").select("doc_id", "gram")
     blocks = components(shared.where("doc_id <> least").union(near).toDF("a", "b"))
     blocks = blocks.select("node", "root").union(blocks.select("root", "root").distinct())
     members = blocks.join(equal.where("doc_id = least").select("doc_id").distinct(), F.col("node") == F.col("doc_id")).select("doc_id", "root")
@@ -228,8 +252,3 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     reached = components(links.union(equal.where("doc_id <> least")))
     return listed.select("doc_id", "n_shingles").join(reached, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
-
-
-def mixed_sum(values: np.ndarray) -> np.uint64:
-    """A second fingerprint of a set, independent of its plain sum."""
-    return mixed(values).sum(dtype=np.uint64)

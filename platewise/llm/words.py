@@ -70,6 +70,18 @@ def with_columns(batch: pa.RecordBatch, names: list[str], **values) -> pa.Record
     return pa.RecordBatch.from_arrays(arrays, [*names, *values])
 
 
+ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+
+
+def filled(schema: str, **values) -> pa.RecordBatch:
+    """A batch of the given schema ("name type, ..."); columns without values are null."""
+    types = {name: ARROW_TYPES[kind] for name, kind in (field.split() for field in schema.split(","))}
+    rows = len(next(iter(values.values())))
+    arrays = [pa.array(values[n], t) if n in values and not isinstance(values[n], pa.Array) else values.get(n, pa.nulls(rows, t))
+              for n, t in types.items()]
+    return pa.RecordBatch.from_arrays(arrays, list(types))
+
+
 def word_hashes(words: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each word, equal in every process."""
     values = np.array(words.to_pylist(), object)
