@@ -30,9 +30,9 @@ def _build(spark: SparkSession, root: str) -> FreshBuild:
     return FreshBuild.from_folder(spark, root)
 
 
-def _shared(spark: SparkSession, root: str, what: str = "cube") -> FreshBuild:
+def _shared(spark: SparkSession, root: str, what: str = "pairs", restaurant: str | None = None) -> FreshBuild:
     """A build with one intermediate materialised once, for multi-part reports."""
-    return _build(spark, root).shared(what)
+    return _build(spark, root).shared(what, restaurant)
 
 
 # Landing area and loading ----------------------------------------------------
@@ -257,13 +257,13 @@ def filter_restaurant(spark: SparkSession, root: str, restaurant: str | None = N
 
 
 def kpi_panel(spark: SparkSession, root: str, restaurant: str | None = None) -> DataFrame:
-    return _shared(spark, root).kpi_panel(restaurant)
+    return _shared(spark, root, restaurant=restaurant).kpi_panel(restaurant)
 
 
 def kpi_panel_all_selections(spark: SparkSession, root: str) -> DataFrame:
     b = _shared(spark, root)
     return reports.kpi_panel_all_selections(b.restaurant_visits, b.restaurant_earnings, b.food_sales,
-                                            b.customer_visits, reports.restaurant_list(b.dim_restaurant))
+                                            b.customer_visits, reports.restaurant_list(b.restaurant_visits))
 
 
 def restaurant_series(spark: SparkSession, root: str, restaurant: str | None = None) -> DataFrame:

@@ -24,11 +24,14 @@ def validate_files(files: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per candidate file: records, malformed records and missing sale columns.
 
     The line counts come from one distributed pass over the parsed records
-    (partial aggregation per task); files without data lines count zero.
+    (partial aggregation per task); files without data lines count zero.  A
+    cost with more digits than the raw table holds counts as malformed, so its
+    batch is set aside instead of losing the sale.
     """
+    too_large = F.coalesce((F.col("food_cost") != "") & F.col("food_cost").try_cast(RAW_COST).isNull(), F.lit(False))
     per_file = parsed.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("data_lines"),
-        F.sum(F.col("malformed").cast("long")).alias("malformed_lines"),
+        F.sum((F.col("malformed") | too_large).cast("long")).alias("malformed_lines"),
     )
     return (
         files.join(per_file, "file_id", "left")

@@ -25,7 +25,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Each payload with ``valid`` and its map of order id to exact amount.
 
     Valid means a JSON object whose every value, in every occurrence, is a
-    JSON number; a repeated order id keeps its last value.  The session must
+    JSON number that an amount can hold; a repeated order id keeps its last value.  The session must
     allow duplicate keys (``spark.sql.variant.allowDuplicateKeys``), which
     the library sets.
     """
@@ -33,7 +33,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     as_map = F.try_parse_json("payload").try_cast("map<string,variant>")
     with_map = payloads.select("payload_id", F.col("payload").rlike(NUMBER_OBJECT).alias("_numbers"),
                                as_map.alias("_m"))
-    numeric = F.forall(F.map_values("_m"), lambda v: F.coalesce(F.schema_of_variant(v).rlike(NUMBER_TYPES), F.lit(False)))
+    numeric = F.forall(F.map_values("_m"), lambda v: F.coalesce(
+        F.schema_of_variant(v).rlike(NUMBER_TYPES) & v.try_cast(AMOUNT).isNotNull(), F.lit(False)))
     valid = F.coalesce(F.col("_numbers"), F.lit(False)) & F.col("_m").isNotNull() & numeric
     amounts = F.transform_values("_m", lambda k, v: v.try_cast(AMOUNT))
     return with_map.select("payload_id", valid.alias("valid"), F.when(valid, amounts).alias("orders_map"))

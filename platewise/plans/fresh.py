@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewise.operators import clean, ingest, rankings, reports, star, summaries
 from platewise.session import materialize
@@ -22,19 +23,22 @@ from platewise.sources import landing, tables
 class FreshBuild:
     """The warehouse over the given landing listing and landing lines."""
 
-    def __init__(self, files: DataFrame, rows: DataFrame, share: str | None = None):
+    def __init__(self, files: DataFrame, rows: DataFrame, share: str | None = None,
+                 restaurant: str | None = None):
         self.listing = files
         self.lines = rows
         self.share = share
+        self.restaurant = restaurant
 
-    def shared(self, what: str = "cube") -> "FreshBuild":
+    def shared(self, what: str = "pairs", restaurant: str | None = None) -> "FreshBuild":
         """The same build with one intermediate materialised once.
 
-        ``"cube"`` suits reports that read several summaries; ``"staged"``
+        ``"pairs"`` suits reports that read several summaries; ``"staged"``
         suits reports that also read the fact and the dimensions, which then
         all derive from one parse of the landing lines (and one set of ids).
+        With a ``restaurant``, only its sales are staged.
         """
-        return FreshBuild(self.listing, self.lines, share=what)
+        return FreshBuild(self.listing, self.lines, what, restaurant)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "FreshBuild":
@@ -72,7 +76,7 @@ class FreshBuild:
 
     @cached_property
     def staged(self) -> DataFrame:
-        staged = clean.clean_sales(self.raw)
+        staged = reports.filter_restaurant(clean.clean_sales(self.raw), self.restaurant)
         return materialize(staged) if self.share == "staged" else staged
 
     # Star schema ------------------------------------------------------------
@@ -98,30 +102,31 @@ class FreshBuild:
 
     # Summaries --------------------------------------------------------------
     @cached_property
-    def cube(self) -> DataFrame:
-        """Orders and revenue per name triple.
+    def pairs(self) -> DataFrame:
+        """Sales per restaurant and food, and per restaurant and customer, stored once."""
+        return materialize(summaries.pairs_from_staged(self.staged))
 
-        In a shared build it is materialised once, so a report with several
-        parts parses the landing lines once instead of once per part.
-        """
-        cube = summaries.cube_from_staged(self.staged)
-        return materialize(cube) if self.share == "cube" else cube
+    def _sales(self, by_food: bool) -> DataFrame:
+        """What a summary adds up: the shared pairs, or staged sales directly."""
+        if self.share == "pairs":
+            return self.pairs.where(F.col("by_food") == by_food)
+        return summaries.single_sales(self.staged)
 
     @cached_property
     def restaurant_visits(self) -> DataFrame:
-        return summaries.restaurant_visits(self.cube)
+        return summaries.restaurant_visits(self._sales(by_food=False))
 
     @cached_property
     def restaurant_earnings(self) -> DataFrame:
-        return summaries.restaurant_earnings(self.cube)
+        return summaries.restaurant_earnings(self._sales(by_food=True))
 
     @cached_property
     def food_sales(self) -> DataFrame:
-        return summaries.food_sales(self.cube)
+        return summaries.food_sales(self._sales(by_food=True))
 
     @cached_property
     def customer_visits(self) -> DataFrame:
-        return summaries.customer_visits(self.cube)
+        return summaries.customer_visits(self._sales(by_food=False))
 
     # Reports ----------------------------------------------------------------
     def kpi_panel(self, restaurant: str | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ Tables live below one root folder (the catalog), passed in by the caller:
 
 * ``manifest``  append-only log of file statuses: ``started`` when a batch
   begins (with its batch time), then ``archived`` or ``error``;
+* ``arrivals``  append-only log of listing rows that a stream brought;
 * ``commits``   append-only log of committed batches and table versions;
 * ``raw_sales``, ``stg_sales``: one ``version`` partition per batch;
-* ``dim_*``, the reduced fact, the sales cube, the four summaries and the
+* ``dim_*``, the sales per pair of names, the four summaries and the
   per-batch visitor sketches: one ``version`` partition per commit;
 * ``fact_sales``: partitioned by ``loaded_at``, one partition per batch;
 * ``runs``: the tokenised lines of each run's due files, written once per
@@ -39,14 +40,16 @@ from platewise.session import apply_runtime_conf, materialize, shared_dir
 from platewise.sources import landing
 
 NAME_DIMENSIONS = {"dim_restaurant": "restaurant_name", "dim_customer": "first_name", "dim_food": "food_name"}
+#: Each summary, and whether it adds up sales per food or sales per customer.
 SUMMARIES = {
-    "restaurant_visits": summaries.restaurant_visits,
-    "restaurant_earnings": summaries.restaurant_earnings,
-    "food_sales": summaries.food_sales,
-    "customer_visits": summaries.customer_visits,
+    "restaurant_visits": (summaries.restaurant_visits, False),
+    "restaurant_earnings": (summaries.restaurant_earnings, True),
+    "food_sales": (summaries.food_sales, True),
+    "customer_visits": (summaries.customer_visits, False),
 }
 MANIFEST_SCHEMA = ("file_id bigint, filename string, batch_id bigint, loaded_at timestamp, row_count bigint, "
                    "bad_rows bigint, status string, recorded_at timestamp")
+LISTING_SCHEMA = "file_id bigint, path string, header string, arrived_at timestamp, byte_size bigint"
 COMMITS_SCHEMA = "batch_id bigint, loaded_at timestamp, version bigint, committed_at timestamp"
 FACT_SCHEMA = ("transaction_id string, restaurant_id string, customer_id string, food_id string, "
                "food_cost decimal(18,2), loaded_at timestamp")
@@ -102,6 +105,13 @@ class Warehouse:
     def commits(self) -> DataFrame:
         return self._read_log("commits", COMMITS_SCHEMA)
 
+    def record_arrivals(self, listing: DataFrame) -> None:
+        """Keep listing rows until their hour is loaded; a repeated row does no harm."""
+        listing.write.mode("append").parquet(self.path("arrivals"))
+
+    def arrivals(self) -> DataFrame:
+        return self._read_log("arrivals", LISTING_SCHEMA)
+
     def current_version(self) -> int | None:
         value = self.commits().agg(F.max("version")).first()[0]
         return None if value is None else int(value)
@@ -253,26 +263,24 @@ class Warehouse:
     def rebuild_summaries(self, plan: BatchPlan) -> None:
         """Rebuild the four summaries for the new version.
 
-        The committed fact is kept reduced to one row per key triple (the
-        ``fact_cube`` table, versioned like the dimensions); a run adds only
-        its own batches to the previous version, so its cost follows the
-        batch and the reduced table, not the whole fact.  The summaries equal
+        The committed fact is kept reduced to sales per restaurant and food and
+        per restaurant and customer (the ``pair_sales`` table, versioned like the
+        dimensions); a run adds only its own batches to the previous version, so
+        its cost follows the batch and the pairs, not the whole fact.  The summaries equal
         a full rebuild from the fact left-joined to the dimensions.
         """
         fact = self.spark.read.schema(FACT_SCHEMA).parquet(self.path("fact_sales"))
         batches = plan.files.where(F.col("batch_id").isin(plan.accepted)).select("loaded_at").distinct()
         delta = summaries.reduce_fact(fact.join(batches, "loaded_at", "left_semi"))
         current = plan.base_version
-        previous = self.table("fact_cube", current) if current is not None else None
+        previous = self.table("pair_sales", current) if current is not None else None
         reduced = delta if previous is None else summaries.merge_reduced(previous, delta)
-        # Each table is written once and read back, so later steps reuse it.
-        self._overwrite(reduced.withColumn("version", F.lit(plan.version)), "fact_cube", "version")
+        self._overwrite(reduced.withColumn("version", F.lit(plan.version)), "pair_sales", "version")
         dims = [self.table(name, plan.version) for name in NAME_DIMENSIONS]
-        named = summaries.name_reduced(self.table("fact_cube", plan.version), *dims)
-        self._overwrite(named.withColumn("version", F.lit(plan.version)), "sales_cube", "version")
-        cube = self.table("sales_cube", plan.version)
-        for name, build in SUMMARIES.items():
-            self._overwrite(build(cube).withColumn("version", F.lit(plan.version)), name, "version")
+        named = summaries.name_reduced(self.table("pair_sales", plan.version), *dims)
+        for name, (build, by_food) in SUMMARIES.items():
+            summary = build(named.where(F.col("by_food") == by_food))
+            self._overwrite(summary.withColumn("version", F.lit(plan.version)), name, "version")
         staged = (self._stored("stg_sales")
                   .where(F.col("version").isin(plan.accepted)).drop("version"))
         states = sketches.visitor_sketches(staged).withColumn("version", F.lit(plan.version))

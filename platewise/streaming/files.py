@@ -4,20 +4,21 @@ The stream carries listing rows (file_id, path, header, arrived_at,
 byte_size) as they are published, one folder drop per listing.  Its
 checkpoint records which drops were consumed, so a restarted stream reads
 only new ones; the warehouse manifest records which files were loaded, so a
-re-delivered listing row is never loaded twice.  Each micro-batch runs the
-warehouse job on the files it brings; a micro-batch without files does no
-work.
+re-delivered listing row is never loaded twice.  The warehouse also keeps
+every listing row that arrived, since one hour's files can come in several
+micro-batches: an hour is loaded, from all of its files, once the listing has
+reached a later hour.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platewise.plans.warehouse import Warehouse
+from platewise.plans.warehouse import LISTING_SCHEMA, Warehouse
 from platewise.sources.csv_files import landing_from_files
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-LISTING_SCHEMA = "file_id bigint, path string, header string, arrived_at timestamp, byte_size bigint"
 
 
 def listing_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -30,7 +31,10 @@ def listing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
 
 def ingest_new_files(listing: DataFrame, lines: DataFrame, warehouse: Warehouse, checkpoint: str,
                      available_now: bool = True, interval: str = "1 hour"):
-    """Start the stream; each micro-batch loads the batches its files complete.
+    """Start the stream; each micro-batch loads the hours that it completes.
+
+    The newest hour stays open; ``warehouse.run(warehouse.arrivals(), lines)``
+    loads it when no more of its files can come.
 
     ``available_now`` processes everything published and stops (a scheduled
     catch-up run); otherwise the query triggers every ``interval``.
@@ -38,7 +42,9 @@ def ingest_new_files(listing: DataFrame, lines: DataFrame, warehouse: Warehouse,
     def run_batch(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        warehouse.run(batch, lines)
+        warehouse.record_arrivals(batch)
+        arrivals = warehouse.arrivals()
+        warehouse.run(arrivals, lines, until=arrivals.agg(F.date_trunc("hour", F.max("arrived_at"))).first()[0])
 
     writer = listing.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

@@ -57,3 +57,11 @@ def test_no_python_functions_on_rows(spark, root, name):
     text = plan_text(getattr(jobs, name)(spark, root))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert marker not in text
+
+
+@pytest.mark.parametrize("name", ["restaurant_earnings", "food_sales", "customer_visits"])
+def test_summaries_group_staged_sales_once(spark, root, name):
+    steps = plan_text(getattr(jobs, name)(spark, root), mode="simple").splitlines()
+    grouped = [line for line in steps if "HashAggregate" in line and "restaurant_name#" in line]
+    assert len(grouped) == 2  # before and after the shuffle
+    assert not any("first_name" in line and "food_name" in line for line in grouped)

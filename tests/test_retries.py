@@ -6,6 +6,7 @@ import pytest
 
 from platewise.operators import star, summaries
 from platewise.plans.warehouse import Warehouse
+from platewise.streaming import files
 from tests.landing_fixtures import IN_HOUR_BEFORE_1, landing
 
 HEADER = "restaurant_names,food_names,first_name,food_cost"
@@ -56,3 +57,20 @@ def test_sales_without_a_dimension_row_stay_without_a_name(spark):
     dims = [spark.createDataFrame([], f"id string, {name} string") for name in ("restaurant_name", "first_name", "food_name")]
     row = summaries.name_reduced(reduced, *dims).collect()[0]
     assert (row.restaurant_name, row.first_name, row.food_name, row.orders) == (None, None, None, 3)
+
+
+def test_an_hour_that_arrives_in_pieces_is_one_batch(spark, scratch):
+    listing, lines = landing(spark, [
+        (1, "raw/a.csv", f"{HEADER}\ninn,soup,Ada,5.00", IN_HOUR_BEFORE_1),
+        (2, "raw/b.csv", f"{HEADER}\ninn,soup,Ada,abc", IN_HOUR_BEFORE_1 + dt.timedelta(minutes=9)),
+        (3, "raw/c.csv", f"{HEADER}\ninn,tea,Bo,7.00", IN_HOUR_BEFORE_1 + HOUR),
+    ])
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    for file_id in (1, 2, 3):
+        listing.where(f"file_id = {file_id}").write.mode("append").parquet(f"{scratch}/listing")
+        stream = files.listing_stream(spark, f"{scratch}/listing")
+        files.ingest_new_files(stream, lines, warehouse, f"{scratch}/checkpoint").awaitTermination()
+    closed = [(r.file_id, r.batch_id, r.status) for r in warehouse.manifest().orderBy("file_id").collect()]
+    assert closed == [(1, 1, "error"), (2, 1, "error")]
+    warehouse.run(warehouse.arrivals(), lines)
+    assert warehouse.batch_totals().first().fact_rows == 1
