@@ -3,8 +3,8 @@
 For each of a few hash functions, the shingle with the least hash in a passage is
 its signature.  The Cartesian tree over the hashes tells how far each shingle
 stays the least, so one compact window stands for all passages that it signs.
-Windows with equal signatures link documents.  Where the windows of enough hash
-functions overlap there may be a near copy, and the texts decide.
+Passages that any function signs alike are compared: where the text around the
+signature is the same, by a hash of it, and else shingle by shingle.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.storage import saved
@@ -24,8 +25,8 @@ from platewise.llm.words import mixed, shingles, text_slices
 SHINGLE = 5
 PASSAGE = 50  # words
 FUNCTIONS = 4
-AGREEING = 2  # functions that must sign a passage alike before the texts are compared
 SIMILARITY = 0.8
+BLOCK_ROWS = 2000  # windows of one signature that a task compares at a time
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -65,110 +66,155 @@ def compact_windows(values: np.ndarray, offsets: np.ndarray, width: int) -> tupl
     return first, at, last - 1
 
 
-def signed_alike(windows: np.ndarray, width: int) -> list[tuple[int, int]]:
-    """Ranges of passages whose signatures agree under enough functions.
+def near_copies(group: np.ndarray, doc: np.ndarray, around: np.ndarray, low: np.ndarray, high: np.ndarray,
+                width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, earlier document, first and last start) of passages like one around the same signature in an earlier document.
 
-    Rows of ``windows`` are (function, first, least, last); a range gives the first
-    shingles of its passages, both ends included.
+    Rows are sorted by ``group`` (the signature), then ``doc``.  ``around`` holds the
+    shingles about each signature, 0 where the text has none; ``low`` and ``high``
+    bound the columns where the row's passages start.
     """
-    low = np.maximum(windows[:, 1], windows[:, 2] - width + 1)
-    high = np.minimum(windows[:, 2], windows[:, 3] - width + 1)
-    edges = []
-    for function in np.unique(windows[:, 0]):
-        own = np.flatnonzero((windows[:, 0] == function) & (low <= high))
-        reach = -1
-        for a, b in sorted(zip(low[own].tolist(), high[own].tolist(), strict=True)):
-            if b > reach:
-                edges += [(max(a, reach + 1), 1), (b + 1, -1)]
-                reach = b
-    out, depth = [], 0
-    for at, change in sorted(edges):
-        if depth < AGREEING <= depth + change:
-            out.append([at, at])
-        elif depth + change < AGREEING <= depth:
-            out[-1][1] = at - 1
-        depth += change
-    return [(a, b) for a, b in out if a <= b]
-
-
-def near_copies(own: np.ndarray, other: np.ndarray, ranges: list[tuple[int, int]], width: int) -> list[tuple[int, int]]:
-    """Spans of shingles whose passages share enough of their shingles with the other text."""
-    hits = np.concatenate([[0], np.cumsum(np.isin(own, other))])
     need = 2 * SIMILARITY / (1 + SIMILARITY) * width  # two sets of this size are then similar enough
-    spans: list[tuple[int, int]] = []
-    for low, high in ranges:
-        starts = np.arange(low, min(high, len(own) - width) + 1)
-        for a in starts[hits[starts + width] - hits[starts] >= need].tolist():
-            if spans and a <= spans[-1][1]:
-                spans[-1] = spans[-1][0], a + width
-            else:
-                spans.append((a, a + width))
-    return spans
-
-
-def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
-    """Per repeated passage: doc_id, earlier_doc_id, first_word and last_word.
-
-    A passage of ``passage`` words or more is repeated if a document with a
-    smaller id has one like it; of equal ids and rows without an id nothing is
-    reported.  Each window is compared with the first document that shares its
-    signature and with the one just before it.  Null and short texts have none.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").dropDuplicates(["doc_id"])
+    rows, there = np.arange(len(doc)), around > 0
+    starts = np.arange(around.shape[1] - width + 1)
+
+    def enough(hits: np.ndarray) -> np.ndarray:
+        sums = np.pad(np.cumsum(hits, 1, dtype=np.int32), ((0, 0), (1, 0)))
+        return sums[:, width:] - sums[:, :-width] >= need
+
+    # Most passages leave at once: too few of their shingles are in any earlier document of the group.
+    _, code = np.unique((group.astype(np.uint64)[:, None] << np.uint64(32)) + around, return_inverse=True)
+    code = code.reshape(around.shape)
+    least = np.full(code.max(initial=0) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, code.ravel(), np.repeat(doc, around.shape[1]))
+    left = enough(there & (least[code] < doc[:, None])) & (starts >= low[:, None]) & (starts <= high[:, None])
+
+    held = np.unique((rows.astype(np.uint64)[:, None] << np.uint64(32)) + around)
+    new_group = np.concatenate([[True], group[1:] != group[:-1]])[: len(rows)]
+    new_doc = new_group | np.concatenate([[True], doc[1:] != doc[:-1]])[: len(rows)]
+    other = np.maximum.accumulate(np.where(new_group, rows, 0))
+    end = np.maximum.accumulate(np.where(new_doc, rows, 0))
+    out = [(np.zeros(0, np.int64),) * 4]
+    own = rows
+    while len(own := own[left[own].any(1) & (other[own] < end[own])]):
+        for part in np.array_split(own, len(own) // 8192 + 1):
+            wanted = (other[part].astype(np.uint64)[:, None] << np.uint64(32)) + around[part]
+            at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+            alike = enough(there[part] & (held[at] == wanted)) & left[part]
+            left[part] &= ~alike
+            edges = np.diff(np.pad(alike, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+            (row, first), last = np.nonzero(edges == 1), np.nonzero(edges == -1)[1] - 1
+            out.append((part[row], doc[other[part[row]]], first, last))
+        other[own] += 1
+    return tuple(np.concatenate(c) for c in zip(*out, strict=True))
+
+
+def joined_spans(doc: np.ndarray, earlier: np.ndarray, first: np.ndarray, last: np.ndarray,
+                 width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of passage starts as spans of shingles, one for all that touch and have the same documents."""
+    order = np.lexsort((first, earlier, doc))
+    doc, earlier, first, end = doc[order], earlier[order], first[order], last[order] + width
+    new = np.concatenate([[True], (doc[1:] != doc[:-1]) | (earlier[1:] != earlier[:-1])])[: len(doc)]
+    base = np.cumsum(new) << 32  # keeps the running end of one pair of documents from the next
+    reach = np.maximum.accumulate(end + base)
+    fresh = np.flatnonzero(new | np.concatenate([[True], (first + base)[1:] > reach[:-1]])[: len(doc)])
+    return doc[fresh], earlier[fresh], first[fresh], (reach - base)[np.append(fresh[1:], len(doc))[: len(fresh)] - 1]
+
+
+def _spans(docs: DataFrame, passage: int) -> DataFrame:
+    """Repeated passages of rows (doc_id, version, text): doc_id, version, earlier_doc_id, first_word, last_word."""
     width = passage - SHINGLE + 1
+    reach = int(width / SIMILARITY) - 1  # a passage like one of this width has no shingle further from the signature
+    passages = "signature long, doc_id long, version long, least int, low int, high int"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ids = batch["doc_id"].to_numpy()
             hashes, offsets = shingles(pc.ascii_lower(pc.fill_null(batch["text"], "")), SHINGLE)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(hashes ^ np.uint64(SHINGLE)), dtype=np.uint64)])
             for function in range(FUNCTIONS):
                 first, at, last = compact_windows(mixed(hashes ^ mixed(np.array([function + 1], np.uint64))), offsets, width)
                 owner = np.searchsorted(offsets, at, "right") - 1
-                place = np.stack([first, at, last]) - offsets[owner]
-                key = mixed(hashes[at] + np.uint64(function)).view(np.int64)
-                # The slice's first document stands for it; its others are linked to that one and to the one before.
-                order = np.lexsort((ids[owner], key))
-                new = np.concatenate([[True], key[order][1:] != key[order][:-1]])[: len(order)]
-                lead = ids[owner[order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]]]
-                before = np.concatenate([lead[:1], ids[owner[order]][:-1]])
-                for others, rows in ((lead, np.arange(len(order))), (before, np.flatnonzero(~new & (before != lead)))):
-                    arrays = [key[order][rows], ids[owner[order[rows]]], *place[:, order[rows]].astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), function, np.int32)), *map(pa.array, arrays), pa.array(others[rows], mask=new[rows])], names)
-
-    names = ["function", "signature", "doc_id", "first", "least", "last", "other"]
-    signed = saved(docs.mapInArrow(sign, "function int, signature long, doc_id long, first int, least int, last int, other long"), "compact-windows")
-    window = ["function", "first", "least", "last"]
-    group = Window.partitionBy("signature").orderBy("doc_id")
-    leads = signed.where("other is null").withColumn("others", F.array_distinct(F.array(F.first("doc_id").over(group), F.lag("doc_id").over(group))))
-    pairs = leads.select("doc_id", F.explode("others").alias("other"), *window).union(signed.where("other is not null").select("doc_id", "other", *window))
-
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                begin, end = offsets[owner], offsets[owner + 1]
+                around = sums[np.minimum(at + reach + 1, end)] - sums[np.maximum(at - reach, begin)]
+                places = [at, np.maximum(first, at - width + 1), np.minimum(at, last - width + 1)]
+                rows = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mixed(hashes[at] + np.uint64(function)).view(np.int64)), batch["doc_id"].take(rows), batch["version"].take(rows),
+                     *(pa.array((p - begin).astype(np.int32)) for p in places), pa.array(around.view(np.int64))],
+                    ["signature", "doc_id", "version", "least", "low", "high", "around"])
+
+    signed = saved(docs.mapInArrow(sign, f"{passages}, around long"), "compact-windows")
+    several = lambda rows: rows.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
+    shared = saved(signed.join(several(signed).select("signature"), "signature"), "shared-windows")
+    # Of windows with the same text around them, those of the first document stand for all.
+    firsts = shared.groupBy("signature", "around").agg(F.min("doc_id").alias("earlier_doc_id"))
+    shared = saved(shared.join(firsts, ["signature", "around"]).drop("around"), "first-windows")
+    same = shared.where("doc_id > earlier_doc_id").select("doc_id", "version", "earlier_doc_id", "low", "high")
+    differing = shared.where("doc_id = earlier_doc_id").drop("earlier_doc_id")
+    sizes = several(differing).select("signature", "n")
+    differing = saved(differing.join(sizes, "signature"), "differing-windows")
+    tasks = differing.count() // BLOCK_ROWS * 2 + 1
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=4 << 20):
+            hashes, offsets = shingles(pc.ascii_lower(batch["text"]), SHINGLE)
+            windows = batch["windows"]
+            owner, windows = pc.list_parent_indices(windows), pc.list_flatten(windows)
+            at, rows = windows.field("least").to_numpy(), owner.to_numpy()
+            for part in np.array_split(np.arange(len(at)), len(at) // 20_000 + 1):
+                place = (offsets[rows[part]] + at[part])[:, None] + np.arange(-reach, reach + 1)
+                inside = (place >= offsets[rows[part], None]) & (place < offsets[rows[part] + 1, None])
+                around = np.where(inside, (hashes >> np.uint64(32))[np.clip(place, 0, len(hashes) - 1)] | np.uint64(1), 0).astype("<u4")
+                picked = windows.take(pa.array(part))
+                yield pa.RecordBatch.from_arrays(
+                    [picked.field("signature"), *(batch[c].take(owner.take(pa.array(part))) for c in ("doc_id", "version")),
+                     *(picked.field(c) for c in ("least", "low", "high", "n")), pa.array([a.tobytes() for a in around], pa.binary())],
+                    ["signature", "doc_id", "version", "least", "low", "high", "n", "around"])
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["signature", "doc_id"])
+        around = np.frombuffer(b"".join(block["around"]), "<u4").reshape(len(block), -1).astype(np.uint64)
+        shift = block["least"].to_numpy() - reach  # of a column's place in the text
+        row, earlier, first, last = near_copies(
+            pd.factorize(block["signature"])[0], block["doc_id"].to_numpy(), around, block["low"].to_numpy() - shift, block["high"].to_numpy() - shift, width)
+        return pd.DataFrame({"doc_id": block["doc_id"].to_numpy()[row], "version": block["version"].to_numpy()[row], "earlier_doc_id": earlier,
+                             "low": first + shift[row], "high": last + shift[row]})
+
+    by_text = differing.groupBy("doc_id", "version").agg(F.collect_list(F.struct("signature", "least", "low", "high", "n")).alias("windows"))
+    near = docs.join(by_text, ["doc_id", "version"]).select("doc_id", "version", "text", "windows").mapInArrow(
+        look_around, f"{passages}, n long, around binary")
+    # Small groups share a task; a large one is cut, and every two of its parts meet in a task.
+    cuts = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    near = near.withColumn("cuts", cuts).withColumn("cut", F.pmod(F.xxhash64("doc_id"), F.col("cuts")))
+    near = near.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
+    near = near.withColumn("block", F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("signature"), F.lit(tasks))).otherwise(F.col("signature")))
+    near = near.withColumn("part", F.when(F.col("cuts") > 1, F.least("cut", "with")).otherwise(-1)).withColumn("other_part", F.greatest("cut", "with"))
+    near = near.select("block", "part", "other_part", "signature", "doc_id", "version", "least", "low", "high", "around")
+    near = near.groupBy("block", "part", "other_part").applyInPandas(compare, "doc_id long, version long, earlier_doc_id long, low int, high int")
+
+    def join_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [signed_alike(np.array([[w[c] for c in window] for w in own], np.int64), width) for own in batch["windows"].to_pylist()]
-            good = pa.array([bool(x) for x in found])
-            ranges = pa.array([np.array(x, "<i4").tobytes() for x in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["other"], ranges], ["doc_id", "other", "ranges"]).filter(good)
+            found = pc.list_flatten(batch["found"])
+            row, earlier, first, end = joined_spans(pc.list_parent_indices(batch["found"]).to_numpy().astype(np.int64),
+                                                    *(found.field(c).to_numpy().astype(np.int64) for c in ("earlier_doc_id", "low", "high")), width)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].take(pa.array(row)) for c in ("doc_id", "version")), pa.array(earlier), *(pa.array(p.astype(np.int32)) for p in (first, end + SHINGLE - 2))],
+                ["doc_id", "version", "earlier_doc_id", "first_word", "last_word"])
 
-    alike = pairs.where("other < doc_id").groupBy("doc_id", "other").agg(
-        F.collect_list(F.struct(*window)).alias("windows"), F.countDistinct("function").alias("n")).where(f"n >= {AGREEING}")
-    alike = saved(alike.select("doc_id", "other", "windows").mapInArrow(overlap, "doc_id long, other long, ranges binary"), "passage-pairs")
+    found = same.union(near).groupBy("doc_id", "version").agg(F.collect_list(F.struct("earlier_doc_id", "low", "high")).alias("found"))
+    return found.mapInArrow(join_spans, "doc_id long, version long, earlier_doc_id long, first_word int, last_word int")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, max_bytes=4 << 20):
-            own, starts = shingles(pc.ascii_lower(batch["text"]), SHINGLE)
-            other, others = shingles(pc.ascii_lower(batch["other_text"]), SHINGLE)
-            out = []
-            for i, (doc, source, ranges) in enumerate(zip(*(batch[c].to_pylist() for c in ("doc_id", "other", "ranges")), strict=True)):
-                spans = near_copies(own[starts[i]: starts[i + 1]], other[others[i]: others[i + 1]], np.frombuffer(ranges, "<i4").reshape(-1, 2).tolist(), width)
-                out += [(doc, source, a, b + SHINGLE - 2) for a, b in spans]
-            columns = list(zip(*out, strict=True)) or [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                                             ["doc_id", "earlier_doc_id", "first_word", "last_word"])
-
-    texts = alike.join(docs.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text")), "other").join(docs, "doc_id")
-    return texts.select("doc_id", "other", "ranges", "text", "other_text").mapInArrow(
-        compare, "doc_id long, earlier_doc_id long, first_word int, last_word int")
+
+def repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
+    """Per repeated passage: doc_id, earlier_doc_id, first_word and last_word.
+
+    A passage of ``passage`` words or more is repeated if a document with a
+    smaller id has one like it; one such document is named for each part of it.
+    Between texts of one id and for rows without an id nothing is reported.
+    Null and short texts have none.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null")
+    return _spans(docs, passage).drop("version")
 
 
 def cut_words(text: str | None, spans: list | None) -> str | None:

@@ -120,6 +120,25 @@ def test_repeated_passages_are_found_and_cut(docs, nothing):
     assert compact_windows.repeated_passages(nothing).count() == 0
 
 
+def test_passages_are_compared_with_every_earlier_document(spark):
+    """The copied passage starts with a phrase that many documents before and between have too."""
+    draw = random.Random(8)
+    prose = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    phrase, texts = prose(30), []
+    for _ in range(30):
+        texts.append([*prose(30), *phrase, *prose(60)])
+    for i in range(5, 15):
+        copy = list(texts[i][10:100])
+        copy[70] = "changed"
+        texts.append([*prose(30), *copy, *prose(20)])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    covered = {i: set() for i in range(len(texts))}
+    for r in compact_windows.repeated_passages(docs).collect():
+        covered[r.doc_id] |= set(range(r.first_word, r.last_word + 1))
+    for i, own in covered.items():
+        assert own >= set(range(30, 120)) if i >= 30 else not own
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark, nothing):
     question = "A train leaves the station at 9 with Anna on board and 9 bags, how far is it after 3 hours at 80 km per hour?"
     items = spark.createDataFrame([(1, question), (2, None), (3, "")], "item_id long, text string")
