@@ -231,8 +231,10 @@ def cut_words(text: str | None, spans: list | None) -> str | None:
 
 def without_repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     """``docs`` with repeated passages cut from the later texts; all rows and other columns stay."""
-    spans = repeated_passages(docs, passage).groupBy("doc_id").agg(F.collect_set(F.array("first_word", "last_word")).alias("spans"))
-    marked = docs.join(spans.withColumnRenamed("doc_id", "of_doc"), F.col("doc_id") == F.col("of_doc"), "left").drop("of_doc")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null")
+    spans = _spans(texts, passage).groupBy(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_text")).agg(
+        F.collect_set(F.array("first_word", "last_word")).alias("spans"))
+    marked = docs.join(spans, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left")
 
     columns = docs.columns
 

@@ -242,10 +242,10 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
         F.when(F.col("cuts") > 1, F.least("cut", "with")).otherwise(-1).alias("low"), F.greatest("cut", "with").alias("high"))
 
     def join_block(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates("doc_id").sort_values("doc_id")
+        block = block.drop_duplicates(["doc_id", "text"]).sort_values("doc_id")
         ids = block["doc_id"].to_numpy()
         group = linked_groups(ngram_sets(pa.array(block["text"], pa.string()), size), percent)
-        found = group != np.arange(len(group))
+        found = ids != ids[group]
         return pd.DataFrame({"a": ids[found], "b": ids[group[found]]})
 
     links = docs.join(tasks, "doc_id").groupBy("block", "low", "high").applyInPandas(join_block, "a long, b long")

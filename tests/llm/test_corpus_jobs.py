@@ -139,6 +139,24 @@ def test_passages_are_compared_with_every_earlier_document(spark):
         assert own >= set(range(30, 120)) if i >= 30 else not own
 
 
+def test_texts_that_share_an_id_are_cut_on_their_own(spark):
+    draw = random.Random(9)
+    prose = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    shared, short, clean = prose(80), prose(10), prose(150)
+    rows = [(1, shared), (2, f"{prose(40)} {shared}"), (2, short), (2, clean), (3, clean)]
+    after = compact_windows.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # Passages that begin up to five words before the shared one are still like it.
+    assert sorted((r.doc_id, len(r.text.split())) for r in after) == [(1, 80), (2, 10), (2, 35), (2, 150), (3, 0)]
+
+
+def test_all_texts_of_an_id_are_linked(spark):
+    draw = random.Random(10)
+    one, two = ([f"w{draw.randrange(10**6)}" for _ in range(100)] for _ in range(2))
+    rows = [(2, one), (2, two), (5, [*one, "more"]), (6, [*two, "more"])]
+    found = jaccard_join.link_similar(spark.createDataFrame([(i, " ".join(t)) for i, t in rows], "doc_id long, text string"))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(2, 2), (5, 2), (6, 2)}
+
+
 def test_questions_are_found_with_other_numbers_and_names(spark, nothing):
     question = "A train leaves the station at 9 with Anna on board and 9 bags, how far is it after 3 hours at 80 km per hour?"
     items = spark.createDataFrame([(1, question), (2, None), (3, "")], "item_id long, text string")
