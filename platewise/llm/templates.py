@@ -2,8 +2,9 @@
 
 Words become template tokens: numbers, units after numbers and names turn into
 typed placeholders.  Windows of template tokens of all documents are looked up
-among those of the benchmark.  A question counts as found if most of its windows
-are there and the values in its placeholders map one to one.
+among those of the benchmark.  A capital that starts a sentence may or may not be
+a name's, so such words are looked up either way.  A question counts as found if
+most of its windows are there and each of its values has one value in their place.
 """
 
 from __future__ import annotations
@@ -23,11 +24,23 @@ WINDOW = 8
 ITEMS_PER_PASS = 20_000  # benchmark items that tasks hold in memory at a time
 UNITS = ("%", "km", "m", "cm", "mm", "kg", "g", "mg", "l", "ml", "h", "min", "s", "km/h", "mph", "miles", "feet", "inches",
          "pounds", "hours", "minutes", "seconds", "days", "weeks", "years", "dollars", "euros", "cents", "$", "€", "£")
-NUMBER, UNIT, NAME = (np.uint64(i) for i in (1, 2, 3))
+#: Words that often start a sentence and are no names.
+OPENERS = tuple("""a an the this that these those there here it its he she they we you i his her their our your my
+    what which who whom whose when where why how if in on at of for from to by with after before during while since and or but so then
+    is are was were do does did has have had can could will would should may let find each every all some no not one two
+    der die das ein eine wer was wie wo wann warum welche welcher welches wenn es er sie wir ihr ist sind hat im am
+    le la les un une des qui que quoi quel quelle quels quelles comment quand pourquoi combien si il elle ils elles nous vous est dans en
+    el los las una unos unas quién qué cuál cuándo dónde cómo cuánto cuántos cuántas es son""".split())
+NUMBER, UNIT, NAME = mixed(np.arange(1, 4, dtype=np.uint64))
+BASE = np.uint64(0x9E3779B97F4A7C15)  # of the windows' polynomial hashes
 
 
 class Templates:
-    """Template tokens of texts: ``tokens`` and ``slots`` (0 where there is none) by ``offsets``."""
+    """Template tokens of texts by ``offsets``, with their ``values``.
+
+    ``slots`` marks those whose value may change, ``starts`` those that start a
+    sentence with a capital: their token is the word, and may be a name instead.
+    """
 
     def __init__(self, texts: pa.Array):
         # A line break ends a sentence, as a full stop does.
@@ -40,23 +53,40 @@ class Templates:
         use = words.index
         before = np.concatenate([[len(value)], use[:-1]])
         before[words.offsets[:-1][words.offsets[:-1] < len(use)]] = len(value)  # a text's first word follows a sentence's end
-        names = capital[use] & ~np.append(ends | mark, True)[before] & ~number[use]
+        capital &= ~number & ~np.isin(value, word_hashes(pa.array(OPENERS)))
+        starts = capital[use] & np.append(ends | mark, True)[before]
+        names = capital[use] & ~starts
         units = unit[use] & np.append(number, False)[before]
         tokens = np.select([number[use], units, names], [NUMBER, UNIT, NAME], value[use])
         stay = ~mark[use]
         self.tokens = tokens[stay]
-        self.slots = np.where(number[use] | units | names, value[use], np.uint64(0))[stay]
+        self.values, self.starts = value[use][stay], starts[stay]
+        self.slots = (number[use] | units | names | starts)[stay]
         self.offsets = np.concatenate([[0], np.cumsum(stay)])[words.offsets]
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """(hash, first token) of every window of ``size`` tokens that lies in one text."""
+        """(hash, first token) of every window of ``size`` tokens that lies in one text, in all its readings."""
         count = max(len(self.tokens) - size + 1, 0)
-        out = np.full(count, np.uint64(size))
-        for i in range(size):
-            out = mixed(out + self.tokens[i: i + count])
         end = np.repeat(self.offsets[1:], np.diff(self.offsets))[:count]
-        inside = np.flatnonzero(np.arange(count) + size <= end)
-        return out[inside], inside
+        at = np.flatnonzero(np.arange(count) + size <= end)
+        plain = np.full(count, np.uint64(size))
+        for i in range(size):
+            plain = plain * BASE + self.tokens[i: i + count]
+        power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, BASE)]), dtype=np.uint64)
+        unsure, nth = np.flatnonzero(self.starts), np.concatenate([[0], np.cumsum(self.starts)])
+        several = nth[at + size] - nth[at]
+        hashes, places = [plain[at]], [at]
+        for reading in range(1, 1 << int(several.max(initial=0))):  # bit k: the window's k-th unsure word is a name
+            own = at = at[several >= reading.bit_length()]
+            several = several[several >= reading.bit_length()]
+            out = plain[own]
+            for k in range(reading.bit_length()):
+                if reading >> k & 1:
+                    word = unsure[nth[own] + k]
+                    out = out + (NAME - self.tokens[word]) * power[size - 1 - (word - own)]
+            hashes.append(out)
+            places.append(own)
+        return np.concatenate(hashes), np.concatenate(places)
 
 
 class QuestionIndex:
@@ -79,7 +109,7 @@ class QuestionIndex:
 
     def search(self, docs: Templates, share: float) -> Iterator[tuple[int, int, int, int]]:
         """(text, item, first and last word) of every item found."""
-        found = defaultdict(list)
+        found = defaultdict(set)
         for size, (hashes, places, items) in self.tables.items():
             windows, at = docs.windows(size)
             low = np.searchsorted(hashes, windows)
@@ -87,16 +117,29 @@ class QuestionIndex:
             texts = np.searchsorted(docs.offsets, at[hit], "right") - 1
             for text, first, start, value in zip(texts.tolist(), at[hit].tolist(), low[hit].tolist(), windows[hit], strict=True):
                 while start < len(hashes) and hashes[start] == value:
-                    found[text, int(items[start])].append((first, int(places[start]), size))
+                    found[text, int(items[start])].add((first, int(places[start]), size))
                     start += 1
         for (text, item), hits in found.items():
-            if len({place for _, place, _ in hits}) < share * self.needed[item]:
+            need = share * self.needed[item]
+            if len({place for _, place, _ in hits}) < need:
                 continue
-            pairs = {(self.of.slots[p + i], docs.slots[f + i]) for f, p, size in hits for i in range(size) if self.of.slots[p + i]}
-            # The item's values map one to one to the document's; a value that repeats must repeat there.
-            if len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs}):
-                start = int(docs.offsets[text])
-                yield text, item, min(f for f, _, _ in hits) - start, max(f + size - 1 for f, _, size in hits) - start
+            for own in [sorted(hits)]:
+                if len(own) < need:
+                    continue
+                # Where a sentence's first word changed, it may have been no name; the other windows can still do.
+                same = [h for h in own if not any(self.changed_start(docs, h[1] + i, h[0] + i) for i in range(h[2]))]
+                if any(len({p for _, p, _ in part}) >= need and self.consistent(docs, part) for part in (own, same)):
+                    start = int(docs.offsets[text])
+                    yield text, item, min(f for f, _, _ in own) - start, max(f + size - 1 for f, _, size in own) - start
+                    break
+
+    def changed_start(self, docs: Templates, place: int, at: int) -> bool:
+        return (self.of.starts[place] or docs.starts[at]) and self.of.values[place] != docs.values[at]
+
+    def consistent(self, docs: Templates, hits: list[tuple[int, int, int]]) -> bool:
+        """Whether the item's values map one to one to the document's."""
+        pairs = {(self.of.values[p + i], docs.values[f + i]) for f, p, size in hits for i in range(size) if self.of.slots[p + i]}
+        return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:

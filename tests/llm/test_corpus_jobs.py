@@ -168,6 +168,15 @@ def test_questions_are_found_with_other_numbers_and_names(spark, nothing):
     assert templates.find_questions(nothing, items).count() == 0
 
 
+def test_questions_are_found_wherever_their_capitals_stand(spark):
+    items = spark.createDataFrame([(1, "Tom has 5 apples. Tom buys 3 more."), (2, "What is the longest river of Asia?"),
+                                   (3, "Calculate the area of a round table")], "item_id long, text string")
+    rows = [(1, "Anna has 5 apples. Anna buys 3 more."), (2, "Quiz question What is the longest river of Asia?"), (3, "Now calculate the area of a round table"),
+            (4, "Task Calculate the area of a round table"), (5, "Anna has 5 apples. Boris buys 3 more."), (6, "Rome is the longest river of Asia?")]
+    found = templates.find_questions(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (4, 3)}
+
+
 def test_packing_holds_every_token_once(docs, nothing):
     from tokenizers import Tokenizer
 
