@@ -9,6 +9,7 @@ most of its windows are there and each of its values has one value in their plac
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -123,7 +124,7 @@ class QuestionIndex:
             need = share * self.needed[item]
             if len({place for _, place, _ in hits}) < need:
                 continue
-            for own in [sorted(hits)]:
+            for own in occurrences(hits, int(self.needed[item])):
                 if len(own) < need:
                     continue
                 # Where a sentence's first word changed, it may have been no name; the other windows can still do.
@@ -137,9 +138,26 @@ class QuestionIndex:
         return (self.of.starts[place] or docs.starts[at]) and self.of.values[place] != docs.values[at]
 
     def consistent(self, docs: Templates, hits: list[tuple[int, int, int]]) -> bool:
-        """Whether the item's values map one to one to the document's."""
+        """Whether each value of the item has one value in its place; two may get the same."""
         pairs = {(self.of.values[p + i], docs.values[f + i]) for f, p, size in hits for i in range(size) if self.of.slots[p + i]}
-        return len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
+        return len({a for a, _ in pairs}) == len(pairs)
+
+
+def occurrences(hits: set[tuple[int, int, int]], reach: int) -> Iterator[list[tuple[int, int, int]]]:
+    """Hits (place in the text, place in the item, size) that may be one copy of the item; all of them come last.
+
+    A copy's hits have one offset, or nearly so if words were added or left out.
+    """
+    ordered = sorted(hits, key=lambda h: (h[0] - h[1], h))
+    offsets = [f - p for f, p, _ in ordered]
+    for offset in sorted(set(offsets)):
+        near = ordered[bisect_left(offsets, offset - reach): bisect_right(offsets, offset + reach)]
+        copy: dict[int, tuple[int, int, int]] = {}
+        for hit in sorted(near, key=lambda h: abs(h[0] - h[1] - offset)):
+            copy.setdefault(hit[1], hit)
+        yield [h for h in near if h[0] - h[1] == offset]
+        yield list(copy.values())
+    yield ordered
 
 
 def find_questions(docs: DataFrame, benchmark: DataFrame, share: float = 0.8) -> DataFrame:

@@ -177,6 +177,15 @@ def test_questions_are_found_wherever_their_capitals_stand(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2), (3, 3), (4, 3)}
 
 
+def test_each_copy_of_a_question_is_judged_on_its_own(spark):
+    question = "A box holds 5 apples and 7 pears, how many fruits are in 5 boxes?"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    other = question.replace("5", "8")
+    rows = [(1, f"{question}\n{other}"), (2, question.replace("5", "6").replace("7", "6")), (3, question.replace("in 5", "in 9"))]
+    found = templates.find_questions(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1)}
+
+
 def test_packing_holds_every_token_once(docs, nothing):
     from tokenizers import Tokenizer
 
