@@ -2,7 +2,7 @@
 
 Two words are alike when they share runs of four letters in the same order, even
 with other letters between them; each gap costs a factor ``DECAY``.  So "idxiot"
-and "i-d-i-o-t" stay close to the insult they hide.  The machine sees a word
+and "i-d-i-o-t" stay close to the insult they hide; "i d i o t" is read as one word.  The machine sees a word
 through its kernel values with landmark words (a Nyström map).  As the kernel is
 a dot product of weights per letter sequence, the trained machine folds into one
 weight per sequence, and scoring a word is a handful of table lookups.
@@ -64,6 +64,18 @@ def sequences(letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, flo
         yield ids, letters[:, at: at + end] >= 0, DECAY ** (sum(steps) - 3)
 
 
+def spelled_words(words: BatchWords) -> tuple[list[str], np.ndarray]:
+    """Words written letter by letter with spaces between, and the text of each."""
+    test = lambda pattern: pc.match_substring_regex(words.distinct, pattern).to_numpy(zero_copy_only=False)[words.index]
+    short, letter = test(r"^\P{L}*\p{L}?\P{L}*$"), test(r"\p{L}")
+    owner = words.owners()
+    new = np.concatenate([[True], (short[1:] != short[:-1]) | (owner[1:] != owner[:-1])])[: len(short)]
+    start = np.flatnonzero(new)
+    end, letters = np.append(start[1:], len(short))[: len(start)], np.concatenate([[0], np.cumsum(letter)])
+    runs = np.flatnonzero(short[start] & (letters[end] - letters[start] >= 3))
+    return ["".join(words.distinct.take(pa.array(words.index[start[r]: end[r]])).to_pylist()) for r in runs], owner[start[runs]]
+
+
 @dataclass
 class KernelMachine:
     """A trained machine: a weight per letter sequence, and how word scores pool into a document's chance."""
@@ -96,6 +108,10 @@ class KernelMachine:
         best = np.full(texts, -9.0)
         np.maximum.at(best, words.owners(), score[words.index])
         insults = words.sums((score > 0).astype(float))
+        spelled, owner = spelled_words(words)
+        score = self.word_scores(spelled)
+        np.maximum.at(best, owner, score)
+        insults += np.bincount(owner, score > 0, minlength=texts)
         return np.stack([np.clip(best, -2, 2), np.log1p(insults), np.ones(texts)], 1)
 
     def chances(self, words: BatchWords) -> np.ndarray:

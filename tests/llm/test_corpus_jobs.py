@@ -236,6 +236,18 @@ def test_insults_are_found_behind_inserted_marks(spark, nothing):
     assert toxicity.train(nothing.withColumn("toxic", nothing.size.cast("int"))) is None
 
 
+def test_insults_are_found_behind_spaces_between_letters(spark):
+    """The insults are made-up words."""
+    draw = random.Random(3)
+    prose = lambda: draw.choices([a + b for a in WORDS for b in WORDS], k=40)
+    rows = [(" ".join([*prose(), *(["grozzle", "fuvig"] if i % 4 == 0 else [])]), int(i % 4 == 0)) for i in range(400)]
+    machine = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    hidden = ["f u v i g", "g r o z z l e", "n e r a l o"]
+    fresh = spark.createDataFrame([(i, " ".join([*prose(), w, *prose()])) for i, w in enumerate(hidden)], "doc_id long, text string")
+    found = {hidden[r.doc_id]: (r.predicted, round(r.score, 3)) for r in toxicity.score(fresh, machine, ["doc_id"]).collect()}
+    assert [found[w][0] for w in hidden] == [1, 1, 0], found
+
+
 def test_longest_listed_rule_wins(spark):
     rules = [url_rules.host_rule("com", "/", "allow"), url_rules.host_rule("example.com", "/en/", "block"), *url_rules.UNWANTED_SITES]
     urls = {"https://A.Example.com/en/1?x": ("example.com/en/", "block"), "http://example.com/de/": ("com/", "allow"),
