@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import compact_windows, jaccard_join, language_id, outliers, packing, sharding, suffix_index, templates, toxicity, url_rules
+from platewise.llm import (bpe, compact_windows, conversation_trie, hard_negatives, jaccard_join, language_id, outliers, packing,
+                           sharding, suffix_index, templates, toxicity, url_rules)
+from platewise.llm.storage import saved
 from platewise.sources.tables import read_table
 
 SHARDS = 24
@@ -87,3 +89,43 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its address."""
     pages = read_table(spark, root, "pages", ["page_id", "url"])
     return url_rules.judge(pages, [*SITE_RULES, *url_rules.UNWANTED_SITES], ["page_id"])
+
+
+def branched_conversations(turns: DataFrame, every: int = 20, most: int = 3) -> DataFrame:
+    """Let conversations branch off from a common one, as chats do that were edited or asked again.
+
+    The first up to ``most`` turns, by a hash of the id, come from the latest
+    conversation before whose id is a multiple of ``every``.
+    """
+    conv_id = F.col("conv_id")
+    stems = turns.where(conv_id % every == 0).select(conv_id.alias("stem"), F.slice("turns", 1, most).alias("start"))
+    count = (F.crc32(conv_id.cast("string")) % (most + 1)).cast("int")
+    own = F.slice("turns", count + 1, F.greatest(F.size("turns"), F.lit(1)))
+    start = F.slice(F.coalesce("start", F.array().cast("array<string>")), F.lit(1), count)
+    return (turns.withColumn("stem", conv_id - conv_id % every).join(stems, "stem", "left")
+            .select("conv_id", F.concat(start, own).alias("turns")))
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """List every shared start of branching conversations, with the tokens that storing it once saves."""
+    turns = saved(conversation_trie.turn_ids(read_table(spark, root, "conversations", ["conv_id", "turn", "role", "text"])), "turns")
+    return conversation_trie.build(branched_conversations(turns))
+
+
+def mine_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth vector and its nearest rows of the same label, find the hard negatives.
+
+    A seventh of the labels is shifted by one, so that near rows of other labels exist.
+    """
+    vectors = read_table(spark, root, "embeddings", ["vec_id", "label", "embedding"])
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def encode_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document's tokens and decode them again; both results are given by their hashes."""
+    encoded = bpe.encode(read_table(spark, root, "documents", ["doc_id", "text"]), tokenizer_file()).drop("text")
+    return bpe.decode(encoded, tokenizer_file()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
