@@ -20,6 +20,7 @@ from platewise.operators import (
     star,
 )
 from platewise.plans.fresh import FreshBuild
+from platewise.plans.partners import PartnerExports
 from platewise.plans.warehouse import Warehouse
 from platewise.session import apply_runtime_conf, new_work_dir
 from platewise.sources import landing, tables
@@ -284,6 +285,24 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
                                        b.customer_visits)
 
 
+# Partners' exports -----------------------------------------------------------
+
+def _loaded_exports(spark: SparkSession, root: str, warehouse_root: str | None) -> PartnerExports:
+    exports = PartnerExports(spark, warehouse_root or new_work_dir(spark, "partners"))
+    exports.load(tables.export_lines(spark, root))
+    return exports
+
+
+def load_partner_exports(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Every record of partners' exports, in whatever dialect, with its extra columns."""
+    return _loaded_exports(spark, root, warehouse_root).raw()
+
+
+def partner_sales(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Clean sales of the partners' exports that hold no bad record."""
+    return _loaded_exports(spark, root, warehouse_root).sales()
+
+
 # Message log -----------------------------------------------------------------
 
 def _parsed_messages(spark: SparkSession, root: str) -> DataFrame:

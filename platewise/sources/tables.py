@@ -12,6 +12,7 @@ LANDING_FILE_COLUMNS = ["file_id", "path", "header", "arrived_at", "byte_size"]
 LANDING_ROW_COLUMNS = ["file_id", "line_no", "line"]
 MESSAGE_COLUMNS = ["partition_id", "msg_offset", "msg_key", "msg_value", "produced_at"]
 PAYLOAD_COLUMNS = ["payload_id", "received_at", "payload"]
+EXPORT_COLUMNS = ["file_id", "line_no", "line"]
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,6 +44,11 @@ def order_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_payloads", PAYLOAD_COLUMNS)
 
 
+def export_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Physical lines of partners' export files."""
+    return read_table(spark, root, "export_lines", EXPORT_COLUMNS)
+
+
 def _missing(exc: Exception) -> bool:
     return any(sign in str(exc) for sign in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA"))
 
