@@ -65,8 +65,8 @@ class Templates:
         self.slots = (number[use] | units | names | starts)[stay]
         self.offsets = np.concatenate([[0], np.cumsum(stay)])[words.offsets]
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """(hash, first token) of every window of ``size`` tokens that lies in one text, in all its readings."""
+    def windows(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(hash, first token) of every window of ``size`` tokens that lies in one text, for each reading of its unsure words."""
         count = max(len(self.tokens) - size + 1, 0)
         end = np.repeat(self.offsets[1:], np.diff(self.offsets))[:count]
         at = np.flatnonzero(np.arange(count) + size <= end)
@@ -76,7 +76,7 @@ class Templates:
         power = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, BASE)]), dtype=np.uint64)
         unsure, nth = np.flatnonzero(self.starts), np.concatenate([[0], np.cumsum(self.starts)])
         several = nth[at + size] - nth[at]
-        hashes, places = [plain[at]], [at]
+        yield plain[at], at
         for reading in range(1, 1 << int(several.max(initial=0))):  # bit k: the window's k-th unsure word is a name
             own = at = at[several >= reading.bit_length()]
             several = several[several >= reading.bit_length()]
@@ -85,9 +85,7 @@ class Templates:
                 if reading >> k & 1:
                     word = unsure[nth[own] + k]
                     out = out + (NAME - self.tokens[word]) * power[size - 1 - (word - own)]
-            hashes.append(out)
-            places.append(own)
-        return np.concatenate(hashes), np.concatenate(places)
+            yield out, own
 
 
 class QuestionIndex:
@@ -102,7 +100,7 @@ class QuestionIndex:
         self.tables = {}
         owner = np.repeat(np.arange(len(ids)), sizes)
         for size, items in rows.items():
-            hashes, at = self.of.windows(size)
+            hashes, at = (np.concatenate(parts) for parts in zip(*self.of.windows(size), strict=True))
             own = np.isin(owner[at], items)
             order = np.argsort(hashes[own], kind="stable")
             self.tables[size] = hashes[own][order], at[own][order], owner[at[own][order]]
@@ -112,14 +110,14 @@ class QuestionIndex:
         """(text, item, first and last word) of every item found."""
         found = defaultdict(set)
         for size, (hashes, places, items) in self.tables.items():
-            windows, at = docs.windows(size)
-            low = np.searchsorted(hashes, windows)
-            hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == windows)
-            texts = np.searchsorted(docs.offsets, at[hit], "right") - 1
-            for text, first, start, value in zip(texts.tolist(), at[hit].tolist(), low[hit].tolist(), windows[hit], strict=True):
-                while start < len(hashes) and hashes[start] == value:
-                    found[text, int(items[start])].add((first, int(places[start]), size))
-                    start += 1
+            for windows, at in docs.windows(size):
+                low = np.searchsorted(hashes, windows)
+                hit = np.flatnonzero(hashes[np.minimum(low, len(hashes) - 1)] == windows)
+                texts = np.searchsorted(docs.offsets, at[hit], "right") - 1
+                for text, first, start, value in zip(texts.tolist(), at[hit].tolist(), low[hit].tolist(), windows[hit], strict=True):
+                    while start < len(hashes) and hashes[start] == value:
+                        found[text, int(items[start])].add((first, int(places[start]), size))
+                        start += 1
         for (text, item), hits in found.items():
             need = share * self.needed[item]
             if len({place for _, place, _ in hits}) < need:

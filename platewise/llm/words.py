@@ -50,7 +50,7 @@ def split_words(texts: pa.Array) -> BatchWords:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                max_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each hold about ``max_bytes`` at most.
 
     One longer text makes a slice of its own; no text is cut.
