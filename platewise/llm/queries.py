@@ -81,7 +81,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document's toxicity; labels of the held-out fold are never learned from."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     labels = read_table(spark, root, "labels", ["doc_id", "toxic"]).where(~_fold())
-    machine = toxicity.train(docs.join(labels, "doc_id"))
+    # The sample is bounded, so every task can have it and no text is shuffled.
+    machine = toxicity.train(docs.join(F.broadcast(toxicity.sampled_labels(labels)), "doc_id"))
     return toxicity.score(docs.withColumn("held_out", _fold()), machine, ["doc_id", "held_out"])
 
 

@@ -194,9 +194,11 @@ def fit(texts: pa.Array, toxic: np.ndarray, plain_words: int = 8000) -> KernelMa
     readable = np.array([sum(c.isalpha() for c in w) >= 3 for w in names], bool)
     share = min(max(toxic[single].mean(), 0.01), 0.99) if single.any() else 0.5
     by_chance = max(2, np.ceil(np.log(max(len(names), 2)) / -np.log(share)))
-    insults = np.flatnonzero(readable & (in_plain == 0) & (in_toxic >= by_chance))
+    # Labels err, so a few plain texts may hold an insult if far more toxic ones do.
+    insult = readable & (in_toxic >= by_chance * (1 + in_plain))
+    insults = np.flatnonzero(insult)
     rng = np.random.default_rng(7)
-    known = np.flatnonzero(readable & (in_plain > 0))
+    known = np.flatnonzero(readable & (in_plain > 0) & ~insult)
     common = known[np.argsort(-in_plain[known], kind="stable")][: plain_words // 2]
     plain = np.union1d(common, rng.permutation(known)[: plain_words // 2])
     if not len(insults) or not len(plain):
@@ -217,6 +219,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, plain_words: int = 8000) -> KernelMa
     return machine
 
 
+def sampled_labels(labels: DataFrame, texts_per_label: int = 6000) -> DataFrame:
+    """A bounded sample of the rows (doc_id, toxic) with each label, spread evenly over the ids."""
+    order = F.xxhash64("doc_id"), "doc_id"
+    plain, toxic = (labels.where(F.col("toxic") == label).orderBy(*order).limit(texts_per_label) for label in (0, 1))
+    return plain.union(toxic)
+
+
 def train(labelled: DataFrame, texts_per_label: int = 5000, longest_text: int = 20_000) -> KernelMachine | None:
     """Fit on a bounded sample of rows (text, toxic): up to ``texts_per_label`` texts
     of at most ``longest_text`` characters with each label."""
