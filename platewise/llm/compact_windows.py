@@ -234,13 +234,14 @@ def without_repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null")
     spans = _spans(texts, passage).groupBy(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_text")).agg(
         F.collect_set(F.array("first_word", "last_word")).alias("spans"))
-    marked = docs.join(spans, (F.col("doc_id") == F.col("of_doc")) & (F.xxhash64("text") == F.col("of_text")), "left")
-
     columns = docs.columns
+    own = [f"own_{i}" for i in range(len(columns))]  # names that no column added here has
+    doc_id, text = own[columns.index("doc_id")], own[columns.index("text")]
+    marked = docs.toDF(*own).join(spans, (F.col(doc_id) == F.col("of_doc")) & (F.xxhash64(text) == F.col("of_text")), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array([cut_words(t, s) for t, s in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True)], pa.string())
-            yield pa.RecordBatch.from_arrays([texts if c == "text" else batch[c] for c in columns], columns)
+            texts = pa.array([cut_words(t, s) for t, s in zip(batch[text].to_pylist(), batch["spans"].to_pylist(), strict=True)], pa.string())
+            yield pa.RecordBatch.from_arrays([texts if c == text else batch[c] for c in own], columns)
 
-    return marked.select(*columns, "spans").mapInArrow(cut, docs.schema)
+    return marked.select(*own, "spans").mapInArrow(cut, docs.schema)
