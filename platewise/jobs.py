@@ -19,6 +19,7 @@ from platewise.operators import (
     sketches,
     star,
 )
+from platewise.plans.corrections import CorrectedWarehouse
 from platewise.plans.fresh import FreshBuild
 from platewise.plans.partners import PartnerExports
 from platewise.plans.warehouse import Warehouse
@@ -285,6 +286,21 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
                                        b.customer_visits)
 
 
+def correct_reingested_sales(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Restaurant totals without sales of files that were replaced or sent twice.
+
+    The hourly job runs up to the middle of the landed hours and then to the end,
+    and the totals are corrected after both, so that later files take back stored sales.
+    """
+    build = _build(spark, root)
+    wh = Warehouse(spark, warehouse_root or new_work_dir(spark, "corrected"))
+    corrected, times = CorrectedWarehouse(wh), _batch_times(build)
+    for until in [times[len(times) // 2], None] if times else []:
+        wh.run(build.listing, build.lines, until=until)
+        corrected.correct(build.listing, build.lines)
+    return corrected.restaurants()
+
+
 # Partners' exports -----------------------------------------------------------
 
 def _loaded_exports(spark: SparkSession, root: str, warehouse_root: str | None) -> PartnerExports:

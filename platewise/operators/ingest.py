@@ -86,12 +86,12 @@ def load_manifest(validated: DataFrame) -> DataFrame:
     )
 
 
-def load_raw(manifest: DataFrame, parsed: DataFrame) -> DataFrame:
+def load_raw(manifest: DataFrame, parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw rows of accepted files with file name, load time and a fresh id.
 
     Fields stay as parsed (untrimmed); the cost becomes an exact decimal.
     Every row gets a random version-4 UUID, so identical lines remain
-    separate sales.
+    separate sales.  ``keep`` names further parsed columns to load.
     """
     accepted = manifest.where(F.col("status") == ARCHIVED).select("file_id")
     return parsed.join(accepted, "file_id", "left_semi").select(
@@ -101,6 +101,7 @@ def load_raw(manifest: DataFrame, parsed: DataFrame) -> DataFrame:
         F.col("path").alias("filename"),
         "loaded_at",
         F.expr("uuid()").alias("transaction_id"),
+        *keep,
     )
 
 
@@ -159,6 +160,19 @@ def infer_column_types(files: DataFrame, parsed_fields: DataFrame) -> DataFrame:
     return joined.select("column_name", kind.alias("inferred_type"), n.alias("non_null_values"))
 
 
+def content_prints(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Files with their number of data lines and two order-aware hashes over them."""
+    lines = rows.dropDuplicates(["file_id", "line_no"]).join(files.select("file_id"), "file_id", "left_semi")
+    prints = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.xxhash64("line", "line_no").cast("decimal(38,0)")).alias("_h2"),
+    )
+    zero = F.lit(0)
+    return files.join(prints, "file_id", "left").withColumns({
+        "lines": F.coalesce("lines", zero).cast("long"), "_h1": F.coalesce("_h1", zero), "_h2": F.coalesce("_h2", zero)})
+
+
 def duplicate_deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Candidate files whose content repeats an earlier-arrived candidate.
 
@@ -169,17 +183,7 @@ def duplicate_deliveries(files: DataFrame, rows: DataFrame) -> DataFrame:
     answer is exact and no group ever emits all of its pairs.
     """
     lines = rows.dropDuplicates(["file_id", "line_no"]).join(files.select("file_id"), "file_id", "left_semi")
-    prints = lines.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.hash("line", "line_no").cast("decimal(38,0)")).alias("_h2"),
-    )
-    keyed = files.join(prints, "file_id", "left").select(
-        "file_id", "path", "header", "arrived_at",
-        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
-        F.coalesce("_h1", F.lit(0)).alias("_h1"),
-        F.coalesce("_h2", F.lit(0)).alias("_h2"),
-    )
+    keyed = content_prints(files, rows).select("file_id", "path", "header", "arrived_at", "lines", "_h1", "_h2")
     group = ["header", "lines", "_h1", "_h2"]
     firsts = keyed.groupBy(*group).agg(
         F.min(F.struct("arrived_at", "file_id")).getField("file_id").alias("first_file_id")

@@ -45,8 +45,8 @@ def source_dimension(staged: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows(staged: DataFrame) -> DataFrame:
-    """Staged sales with the three names replaced by their hashed keys."""
+def fact_rows(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged sales with the three names replaced by their hashed keys; ``keep`` names further columns."""
     return staged.select(
         "transaction_id",
         hashed_key("restaurant_name").alias("restaurant_id"),
@@ -54,6 +54,7 @@ def fact_rows(staged: DataFrame) -> DataFrame:
         hashed_key("food_name").alias("food_id"),
         "food_cost",
         "loaded_at",
+        *keep,
     )
 
 

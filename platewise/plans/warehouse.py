@@ -7,11 +7,14 @@ Tables live below one root folder (the catalog), passed in by the caller:
 * ``arrivals``  append-only log of listing rows that a stream brought;
 * ``commits``   append-only log of committed batches and table versions;
 * ``raw_sales``, ``stg_sales``: one ``version`` partition per batch;
-* ``dim_*``, the sales per pair of names, the four summaries and the
-  per-batch visitor sketches: one ``version`` partition per commit;
+* ``visitor_sketches``: one ``version`` partition per run;
+* ``dim_*``, the sales per pair of names and the four summaries: one version
+  per commit, in a ring of ``KEPT_VERSIONS`` slots.  A new version replaces
+  the oldest, so storage follows the tables' size and not the number of runs,
+  and readers of the versions before it are not disturbed;
 * ``fact_sales``: partitioned by ``loaded_at``, one partition per batch;
-* ``runs``: the tokenised lines of each run's due files, written once per
-  run (a new folder each time) and read by its validation and raw load.
+* ``tokens``: the tokenised lines of a run's due files, written once and read
+  by its validation and raw load, in the slot of the run.
 
 Writes replace only their own partitions (dynamic partition overwrite), and
 readers see only committed versions, so a batch that fails half-way is
@@ -27,7 +30,7 @@ name occurs in, and summaries are rebuilt from the whole committed fact.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,7 +40,7 @@ from pyspark.sql.types import StructType
 from platewise.operators import clean, ingest, sketches, star, summaries
 from platewise.operators.ingest import ARCHIVED, ERROR, STARTED
 from platewise.session import apply_runtime_conf, materialize, shared_dir
-from platewise.sources import landing
+from platewise.sources import landed, landing
 
 NAME_DIMENSIONS = {"dim_restaurant": "restaurant_name", "dim_customer": "first_name", "dim_food": "food_name"}
 #: Each summary, and whether it adds up sales per food or sales per customer.
@@ -50,9 +53,10 @@ SUMMARIES = {
 MANIFEST_SCHEMA = ("file_id bigint, filename string, batch_id bigint, loaded_at timestamp, row_count bigint, "
                    "bad_rows bigint, status string, recorded_at timestamp")
 LISTING_SCHEMA = "file_id bigint, path string, header string, arrived_at timestamp, byte_size bigint"
-COMMITS_SCHEMA = "batch_id bigint, loaded_at timestamp, version bigint, committed_at timestamp"
+COMMITS_SCHEMA = "batch_id bigint, loaded_at timestamp, version bigint, slot int, committed_at timestamp"
 FACT_SCHEMA = ("transaction_id string, restaurant_id string, customer_id string, food_id string, "
-               "food_cost decimal(18,2), loaded_at timestamp")
+               "food_cost decimal(18,2), file_id bigint, loaded_at timestamp")
+KEPT_VERSIONS = 3
 
 
 @dataclass
@@ -63,7 +67,8 @@ class BatchPlan:
     accepted: list[int]        # accepted batch ids, ascending
     rejected: list[int]
     base_version: int | None   # committed version the run builds on
-    tokens: str | None = None  # folder of the due files' tokenised lines
+    slot: int = 0              # of the version that the run writes
+    tokens: DataFrame | None = None  # tokenised lines of the due files
 
     @property
     def version(self) -> int | None:
@@ -113,17 +118,25 @@ class Warehouse:
         return self._read_log("arrivals", LISTING_SCHEMA)
 
     def current_version(self) -> int | None:
-        value = self.commits().agg(F.max("version")).first()[0]
-        return None if value is None else int(value)
+        return self._newest()[0]
+
+    def _newest(self) -> tuple[int | None, int]:
+        """The newest committed version and its slot."""
+        newest = self.commits().agg(F.max(F.struct("version", "slot"))).first()[0]
+        return (newest.version, newest.slot) if newest else (None, -1)
 
     # Readers -----------------------------------------------------------------
     def table(self, name: str, version: int | None = None) -> DataFrame | None:
-        """A versioned table at the given (default: current) committed version."""
+        """A versioned table at the given (default: current) version; without rows if that is no longer kept."""
         v = self.current_version() if version is None else version
-        if v is None:
+        stored = None if v is None else self._stored(name)
+        if stored is None:
             return None
-        stored = self._stored(name)
-        return None if stored is None else stored.where(F.col("version") == v).drop("version")
+        if "slot" not in stored.columns:  # kept for every batch
+            return stored.where(F.col("version") == v).drop("version")
+        slots = [r.slot for r in self.commits().where(F.col("version") == v).select("slot").distinct().collect()]
+        kept = stored.where(F.col("slot").isin(slots)) if slots else stored  # not committed yet: the run's own
+        return kept.where(F.col("version") == v).drop("version", "slot")
 
     def _stored(self, name: str) -> DataFrame | None:
         """A stored table; None if it never got a row and its columns are not known here."""
@@ -138,10 +151,12 @@ class Warehouse:
 
     def fact(self) -> DataFrame | None:
         """Fact rows of committed batches only."""
-        if self.current_version() is None:
-            return None
-        fact = self.spark.read.schema(FACT_SCHEMA).parquet(self.path("fact_sales"))
-        return fact.join(self.commits().select("loaded_at"), "loaded_at", "left_semi").select(*star.FACT_COLUMNS)
+        return None if self.current_version() is None else self.stored_fact().select(*star.FACT_COLUMNS)
+
+    def stored_fact(self) -> DataFrame:
+        """The same with each sale's file."""
+        fact = self._read_log("fact_sales", FACT_SCHEMA)
+        return fact.join(self.commits().select("loaded_at"), "loaded_at", "left_semi")
 
     # Planning ----------------------------------------------------------------
     def plan(self, listing: DataFrame, lines: DataFrame, until: dt.datetime | None = None,
@@ -175,17 +190,21 @@ class Warehouse:
         if due.isEmpty():
             empty = self.spark.createDataFrame([], MANIFEST_SCHEMA).drop("recorded_at")
             return BatchPlan(empty, [], [], self.current_version())
+        base, slot = self._newest()
+        slot = (slot + 1) % KEPT_VERSIONS
+        if landed.HOUR in lines.columns:
+            lines = landed.of_hours(lines, due)
         # The due lines are tokenised once and written for this run; both
         # validation and the raw load read them back.
-        tokens = f"{self.path('runs')}/{uuid.uuid4().hex}"
-        landing.tokenized_records(lines, due).write.parquet(tokens)
-        parsed = landing.parse_records(due, self.spark.read.parquet(tokens))
+        run = time.time_ns()
+        self._overwrite(landing.tokenized_records(lines, due).withColumn("run", F.lit(run)).withColumn("slot", F.lit(slot)), "tokens", "slot")
+        tokens = self._stored("tokens").where((F.col("slot") == slot) & (F.col("run") == run)).drop("slot", "run")
+        parsed = landing.parse_records(due, tokens)
         manifest = ingest.load_manifest(ingest.validate_files(due, parsed))
         files = materialize(self._with_recorded_ids(manifest, state))
         per_batch = files.groupBy("batch_id").agg(F.max((F.col("status") == ERROR).cast("int")).alias("bad"))
         rows = per_batch.orderBy("batch_id").collect()
-        return BatchPlan(files, [r.batch_id for r in rows if not r.bad], [r.batch_id for r in rows if r.bad],
-                         self.current_version(), tokens)
+        return BatchPlan(files, [r.batch_id for r in rows if not r.bad], [r.batch_id for r in rows if r.bad], base, slot, tokens)
 
     def _with_recorded_ids(self, manifest: DataFrame, state: DataFrame) -> DataFrame:
         """Number the planned batches: an interrupted batch keeps its id, so that
@@ -223,20 +242,21 @@ class Warehouse:
         instead of one small file per task and partition.
         """
         self._schemas[name] = df.schema
-        (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (df.hint("rebalance", *([] if partition == "slot" else [partition])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition).parquet(self.path(name)))
 
+    def _store_version(self, df: DataFrame, name: str, plan: BatchPlan) -> None:
+        """Write a versioned table's new version over the oldest one kept."""
+        self._overwrite(df.withColumn("version", F.lit(plan.version)).withColumn("slot", F.lit(plan.slot)), name, "slot")
+
     def load_raw(self, plan: BatchPlan, listing: DataFrame, lines: DataFrame) -> None:
         """Write each accepted batch's raw rows as that batch's raw version."""
         accepted = plan.files.where(F.col("batch_id").isin(plan.accepted))
         files = landing.candidate_files(listing).drop("loaded_at").join(
             accepted.select("file_id", "loaded_at"), "file_id")
-        if plan.tokens is not None:
-            records = self.spark.read.parquet(plan.tokens).join(files.select("file_id"), "file_id", "left_semi")
-        else:
-            records = landing.tokenized_records(lines, files)
+        records = plan.tokens.join(files.select("file_id"), "file_id", "left_semi")
         parsed = landing.parse_records(files, records)
-        raw = ingest.load_raw(accepted, parsed).join(
+        raw = ingest.load_raw(accepted, parsed, keep=("file_id", "extra")).join(
             accepted.select("filename", "loaded_at", F.col("batch_id").alias("version")).distinct(),
             ["filename", "loaded_at"])
         self._overwrite(raw, "raw_sales", "version")
@@ -244,7 +264,7 @@ class Warehouse:
     def stage(self, plan: BatchPlan) -> None:
         """Clean the batches' raw rows, read back so their ids are fixed."""
         raw = self._stored("raw_sales").where(F.col("version").isin(plan.accepted))
-        self._overwrite(clean.clean_sales(raw, keep=("version",)), "stg_sales", "version")
+        self._overwrite(clean.clean_sales(raw, keep=("file_id", "version")), "stg_sales", "version")
 
     def update_star(self, plan: BatchPlan) -> None:
         """Upsert the dimensions and write the batches' fact partitions."""
@@ -254,11 +274,10 @@ class Warehouse:
         for name, col in NAME_DIMENSIONS.items():
             existing = self.table(name, current) if current is not None else None
             dim = star.upsert_name_dimension(existing, staged, col)
-            self._overwrite(dim.withColumn("version", F.lit(plan.version)), name, "version")
+            self._store_version(dim, name, plan)
         existing = self.table("dim_source", current) if current is not None else None
-        self._overwrite(star.upsert_source_dimension(existing, staged).withColumn("version", F.lit(plan.version)),
-                        "dim_source", "version")
-        self._overwrite(star.fact_rows(staged), "fact_sales", "loaded_at")
+        self._store_version(star.upsert_source_dimension(existing, staged), "dim_source", plan)
+        self._overwrite(star.fact_rows(staged, keep=("file_id",)), "fact_sales", "loaded_at")
 
     def rebuild_summaries(self, plan: BatchPlan) -> None:
         """Rebuild the four summaries for the new version.
@@ -275,12 +294,12 @@ class Warehouse:
         current = plan.base_version
         previous = self.table("pair_sales", current) if current is not None else None
         reduced = delta if previous is None else summaries.merge_reduced(previous, delta)
-        self._overwrite(reduced.withColumn("version", F.lit(plan.version)), "pair_sales", "version")
+        self._store_version(reduced, "pair_sales", plan)
         dims = [self.table(name, plan.version) for name in NAME_DIMENSIONS]
         named = summaries.name_reduced(self.table("pair_sales", plan.version), *dims)
         for name, (build, by_food) in SUMMARIES.items():
             summary = build(named.where(F.col("by_food") == by_food))
-            self._overwrite(summary.withColumn("version", F.lit(plan.version)), name, "version")
+            self._store_version(summary, name, plan)
         staged = (self._stored("stg_sales")
                   .where(F.col("version").isin(plan.accepted)).drop("version"))
         states = sketches.visitor_sketches(staged).withColumn("version", F.lit(plan.version))
@@ -290,7 +309,7 @@ class Warehouse:
         """Make the batches visible, then retire their files."""
         batches = (plan.files.where(F.col("batch_id").isin(plan.accepted))
                    .select("batch_id", "loaded_at").distinct()
-                   .withColumn("version", F.lit(plan.version).cast("long"))
+                   .withColumn("version", F.lit(plan.version).cast("long")).withColumn("slot", F.lit(plan.slot))
                    .withColumn("committed_at", F.current_timestamp()))
         batches.write.mode("append").parquet(self.path("commits"))
         self.record(plan, plan.accepted)

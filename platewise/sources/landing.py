@@ -77,7 +77,8 @@ def parse_records(files: DataFrame, records: DataFrame, keep_arrays: bool = Fals
     ``files`` carries file_id, path, header and loaded_at.  A record is
     malformed when its quoting is broken, its field count differs from the
     header's, or a non-empty cost is not a plain decimal number.  Broken
-    quoting or field count null all fields; a bad cost keeps them.  With
+    quoting or field count null all fields; a bad cost keeps them.  ``extra``
+    holds the file's other columns, names and values in file order.  With
     ``keep_arrays`` the header names and field values stay as ``_names`` and
     ``_values`` for per-column profiling.  ``records`` are data lines
     (:func:`file_records`) or already tokenised (:func:`tokenized_records`).
@@ -104,6 +105,9 @@ def parse_records(files: DataFrame, records: DataFrame, keep_arrays: bool = Fals
         fields.append(
             F.when(F.col("_shape_ok") & (pos > 0), F.try_element_at("_values", pos)).alias(name)
         )
+    others = F.filter(F.sequence(F.lit(1), F.size("_names")), lambda i: ~F.get("_names", i - 1).isin(PARSED_COLUMNS))
+    fields.append(F.when(F.col("_shape_ok"), F.transform(others, lambda i: F.struct(
+        F.get("_names", i - 1).alias("name"), F.get("_values", i - 1).alias("value")))).alias("extra"))
     extra = ["_names", "_values"] if keep_arrays else []
     out = shaped.select("file_id", "line_no", "path", "loaded_at", *fields, "_shape_ok", *extra)
     cost = F.col("food_cost")
