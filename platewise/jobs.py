@@ -21,7 +21,9 @@ from platewise.operators import (
 )
 from platewise.plans.corrections import CorrectedWarehouse
 from platewise.plans.fresh import FreshBuild
+from platewise.plans.pages import Dashboard
 from platewise.plans.partners import PartnerExports
+from platewise.plans.trends import DailyTrend, VisitorEstimates
 from platewise.plans.warehouse import Warehouse
 from platewise.session import apply_runtime_conf, new_work_dir
 from platewise.sources import landing, tables
@@ -301,6 +303,35 @@ def correct_reingested_sales(spark: SparkSession, root: str, warehouse_root: str
     return corrected.restaurants()
 
 
+def _refreshed(spark: SparkSession, root: str, warehouse_root: str | None, label: str) -> Warehouse:
+    """A warehouse with every landed hour loaded."""
+    apply_runtime_conf(spark)
+    wh = Warehouse(spark, warehouse_root or new_work_dir(spark, label))
+    wh.run(*tables.landing_source(spark, root))
+    return wh
+
+
+def restaurant_daily_trend(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Visits, visitors and earnings per restaurant and business day, with the hour that last revised them."""
+    trend = DailyTrend(_refreshed(spark, root, warehouse_root, "trend"))
+    trend.revise()
+    return trend.table()
+
+
+def approx_unique_visitors_merge(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Estimated distinct visitors in each batch and up to it, from stored sketches."""
+    estimates = VisitorEstimates(_refreshed(spark, root, warehouse_root, "estimates"))
+    estimates.merge()
+    return estimates.table()
+
+
+def dashboard_pages(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Every page of the dashboard, for all restaurants and for each single one."""
+    dashboard = Dashboard(_refreshed(spark, root, warehouse_root, "dashboard"))
+    dashboard.refresh()
+    return dashboard.pages()
+
+
 # Partners' exports -----------------------------------------------------------
 
 def _loaded_exports(spark: SparkSession, root: str, warehouse_root: str | None) -> PartnerExports:

@@ -234,7 +234,7 @@ class Warehouse:
         rows.select(*[c.split()[0] for c in MANIFEST_SCHEMA.split(", ")]).write.mode("append").parquet(
             self.path("manifest"))
 
-    def _overwrite(self, df: DataFrame, name: str, partition: str) -> None:
+    def _overwrite(self, df: DataFrame, name: str, *partitions: str) -> None:
         """Replace the partitions present in ``df``, leaving the others.
 
         Rows are rebalanced on the partition column first, so each batch or
@@ -242,8 +242,8 @@ class Warehouse:
         instead of one small file per task and partition.
         """
         self._schemas[name] = df.schema
-        (df.hint("rebalance", *([] if partition == "slot" else [partition])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(self.path(name)))
+        (df.hint("rebalance", *(p for p in partitions if p != "slot")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(self.path(name)))
 
     def _store_version(self, df: DataFrame, name: str, plan: BatchPlan) -> None:
         """Write a versioned table's new version over the oldest one kept."""
