@@ -6,6 +6,7 @@ distinct words of a batch and spread back to the documents by index.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,6 +50,14 @@ def split_words(texts: pa.Array) -> BatchWords:
     return BatchWords(encoded.dictionary, index, offsets)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a Python worker lives on for later tasks of other kinds."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 max_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each hold about ``max_bytes`` at most.
@@ -62,6 +71,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         for start, end in zip(edges, edges[1:], strict=False):
             if end > start:
                 yield batch.slice(start, end - start)
+        del batch
+        release_memory()
 
 
 def with_columns(batch: pa.RecordBatch, names: list[str], **values) -> pa.RecordBatch:
