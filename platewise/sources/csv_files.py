@@ -1,61 +1,71 @@
 """A landing folder of real CSV files as the listing and line relations.
 
-Each file becomes one listing row (a delivery id from its path and
-modification time, the path relative to the landing root, its header line,
-its modification time as arrival time and its size) and one row per
-physical data line with its line number.  Every job in the library then
-runs on real files exactly as on the landed tables.
-
-A file is read whole by one task, like Spark's multi-line CSV reader, so a
-single export must fit in a task's memory; exports are per restaurant and
-period, which bounds them.
+Each file becomes one listing row (a delivery id from its path and modification
+time, the path relative to the landing root, its header, its modification time as
+arrival time and its size) and one row for each record, numbered by its first
+line.  Every job in the library then runs on real files as on the landed tables.
+
+Large files are read in pieces by several tasks.  A piece does not know how many
+lines come before it, so its lines are numbered from the sums of earlier pieces.  A
+record may span lines, where a quoted field holds a line break.  Empty files have
+no row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-TERMINATOR = "\n"
+from platewise.session import new_work_dir
+from platewise.sources.records import join_records
+
+FILE_COLUMNS = ["value", "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size", "_metadata.file_modification_time"]
 
 
-def _root_path(root: str) -> str:
-    path = root.removeprefix("file://").removeprefix("file:")
-    return path.rstrip("/")
+def text_options(reader):
+    """Settings of a batch or streaming reader for files below a folder, line by line."""
+    return reader.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
 
 
 def read_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """The raw file rows (path, modificationTime, length, content) below root."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(root)
+    """Lines of all files below ``root`` with the piece and file that each comes from."""
+    reader = text_options(spark.read)
+    return (reader.option("pathGlobFilter", glob) if glob else reader).load(root).select(*FILE_COLUMNS)
+
+
+def numbered_lines(files: DataFrame, root: str) -> DataFrame:
+    """Lines with their file's listing columns and their number in the file."""
+    base = root.removeprefix("file://").removeprefix("file:").rstrip("/") + "/"
+    # A plus sign is itself in a file's address, unlike in a form's.
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    start = F.instr(path, base)
+    named = files.select(
+        F.xxhash64("file_path", "file_modification_time").alias("file_id"),
+        F.when(start > 0, F.substr(path, start + len(base))).otherwise(path).alias("path"),
+        F.col("file_modification_time").alias("arrived_at"), F.col("file_size").alias("byte_size"),
+        F.col("file_block_start").alias("piece"), F.monotonically_increasing_id().alias("place"), F.regexp_replace("value", "\r$", "").alias("line"))
+    earlier = Window.partitionBy("file_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = named.groupBy("file_id", "piece").count().select("file_id", "piece", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    in_piece = F.row_number().over(Window.partitionBy("file_id", "piece").orderBy("place"))
+    return (named.withColumn("nth", in_piece).join(before, ["file_id", "piece"])
+            .withColumn("line_no", (F.col("nth") + F.col("before")).cast("int")).drop("piece", "place", "nth", "before"))
 
 
 def landing_from_files(files: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
-    """Listing and line relations from binaryFile rows (batch or micro-batch)."""
-    base = _root_path(root) + "/"
-    start = F.instr("path", base)
-    relative = F.when(start > 0, F.col("path").substr(start + len(base), F.length("path"))).otherwise(
-        F.col("path"))
-    text = F.decode("content", "UTF-8")
-    # Every line ends with a terminator, so the piece after the last one is
-    # not a line; a carriage return before the terminator is dropped.
-    pieces = F.split(text, TERMINATOR, -1)
-    physical = F.when(text.endswith(TERMINATOR), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    lines = F.transform(physical, lambda s: F.regexp_replace(s, "\r$", ""))
-    shaped = files.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        relative.alias("path"),
-        F.col("modificationTime").alias("arrived_at"),
-        F.col("length").alias("byte_size"),
-        lines.alias("_lines"),
-    )
-    listing = shaped.select("file_id", "path", F.coalesce(F.element_at("_lines", 1), F.lit("")).alias("header"),
-                            "arrived_at", "byte_size")
-    rows = shaped.select("file_id", F.posexplode("_lines").alias("pos", "line")).where(F.col("pos") >= 1).select(
-        "file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
-    return listing, rows
+    """Listing and line relations of files read line by line (a batch or a micro-batch).
+
+    The files are read once; their records are written below the shared folder.
+    """
+    spark = files.sparkSession
+    lines = numbered_lines(files, root)
+    records, listing = new_work_dir(spark, "csv-records"), new_work_dir(spark, "csv-files")
+    join_records(lines).write.mode("append").parquet(records)
+    lines.groupBy("file_id", "path", "arrived_at", "byte_size").count().drop("count").write.mode("append").parquet(listing)
+    stored = spark.read.parquet(records)
+    headers = stored.where("record_no = 0").select("file_id", F.col("record").alias("header"))
+    listed = spark.read.parquet(listing).join(headers, "file_id", "left").select(
+        "file_id", "path", F.coalesce("header", F.lit("")).alias("header"), "arrived_at", "byte_size")
+    return listed, stored.where("record_no > 0").select("file_id", "line_no", F.col("record").alias("line"))
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -12,13 +12,16 @@ reached a later hour.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.plans.warehouse import LISTING_SCHEMA, Warehouse
-from platewise.sources.csv_files import landing_from_files
+from platewise.sources import landed
+from platewise.sources.csv_files import FILE_COLUMNS, landing_from_files, text_options
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LANDED_LINES = "landed_lines"
 
 
 def listing_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -52,30 +55,35 @@ def ingest_new_files(listing: DataFrame, lines: DataFrame, warehouse: Warehouse,
 
 
 def csv_folder_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
-    """New files below a landing folder, with their content, as a stream."""
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true"))
+    """Lines of new files below a landing folder as a stream."""
+    reader = text_options(spark.readStream)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(root)
+    return reader.load(root).select(*FILE_COLUMNS)
+
+
+def load_csv_hours(warehouse: Warehouse, until: dt.datetime | None = None) -> None:
+    """Load the hours whose files the stream has stored, the open one too unless ``until`` excludes it."""
+    warehouse.run(warehouse.arrivals(), warehouse.spark.read.parquet(warehouse.path(LANDED_LINES)), until=until)
 
 
 def ingest_csv_folder(files: DataFrame, root: str, warehouse: Warehouse, checkpoint: str,
                       available_now: bool = True, interval: str = "1 hour"):
     """Start the stream of new CSV files into the warehouse job.
 
-    The stream's checkpoint keeps the processed file list, so a restart
-    reads only new files; only ``raw/*.csv`` files are loaded.
+    The stream's checkpoint keeps the processed file list, so a restart reads only
+    new files; only ``raw/*.csv`` files are loaded.  Their lines are stored by the
+    hour that loads them, since one hour's files can come in several micro-batches.
+    An hour is loaded once a file of a later hour arrives; :func:`load_csv_hours`
+    loads the newest when no more of its files can come.
     """
     def run_batch(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        kept = batch.persist()
-        try:
-            listing, lines = landing_from_files(kept, root)
-            warehouse.run(listing, lines)
-        finally:
-            kept.unpersist()
+        listing, lines = landing_from_files(batch, root)
+        landed.store(listing, lines, warehouse.path(LANDED_LINES))
+        warehouse.record_arrivals(listing)
+        load_csv_hours(warehouse, warehouse.arrivals().agg(F.date_trunc("hour", F.max("arrived_at"))).first()[0])
 
     writer = files.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
