@@ -29,6 +29,10 @@ from platewise.session import apply_runtime_conf, new_work_dir
 from platewise.sources import landing, tables
 
 
+#: Stored tables that the data checks hold against the fact.
+CHECKED_TABLES = ["dim_restaurant", "dim_customer", "dim_food", "restaurant_visits", "restaurant_earnings", "food_sales", "customer_visits"]
+
+
 def _build(spark: SparkSession, root: str) -> FreshBuild:
     apply_runtime_conf(spark)
     return FreshBuild.from_folder(spark, root)
@@ -281,11 +285,13 @@ def restaurant_scorecard(spark: SparkSession, root: str) -> DataFrame:
                                         b.customer_visits)
 
 
-def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    b = _shared(spark, root, "staged")
-    return reports.data_quality_report(b.fact, b.dim_restaurant, b.dim_customer, b.dim_food,
-                                       b.restaurant_visits, b.restaurant_earnings, b.food_sales,
-                                       b.customer_visits)
+def data_quality_report(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Checks of the stored warehouse, after the hourly job has loaded what is due."""
+    wh = _refreshed(spark, root, warehouse_root, "checked")
+    if wh.current_version() is None:
+        wh = _shared(spark, root, "staged")  # nothing is stored yet: the same tables without rows
+        return reports.data_quality_report(wh.fact, *(getattr(wh, name) for name in CHECKED_TABLES))
+    return reports.data_quality_report(wh.fact(), *map(wh.table, CHECKED_TABLES))
 
 
 def correct_reingested_sales(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:

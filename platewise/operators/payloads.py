@@ -12,32 +12,26 @@ TOTAL_WORK = "decimal(38,12)"
 TOTAL = "decimal(28,2)"
 REPORT_PREFIX = "Total order value is: "
 
-# A flat JSON object whose every value, as written, is a JSON number (so a
-# repeated id is checked in each of its occurrences).  Possessive quantifiers
-# keep the match linear on payloads with thousands of orders.
-_KEY = r'"(?:[^"\\]++|\\.)*+"'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_MEMBER = rf"{_KEY}\s*+:\s*+{_NUMBER}\s*+"
-NUMBER_OBJECT = rf"^\s*+\{{\s*+(?:{_MEMBER}(?:,\s*+{_MEMBER})*+)?\}}\s*+$"
-
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Each payload with ``valid`` and its map of order id to exact amount.
 
-    Valid means a JSON object whose every value, in every occurrence, is a
-    JSON number that an amount can hold; a repeated order id keeps its last value.  The session must
-    allow duplicate keys (``spark.sql.variant.allowDuplicateKeys``), which
-    the library sets.
+    A repeated order id keeps its last value, whatever the others were.  Valid
+    means a JSON object whose every kept value is a number that an amount can
+    hold.  The session must allow duplicate keys
+    (``spark.sql.variant.allowDuplicateKeys``), which the library sets.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    as_map = F.try_parse_json("payload").try_cast("map<string,variant>")
-    with_map = payloads.select("payload_id", F.col("payload").rlike(NUMBER_OBJECT).alias("_numbers"),
-                               as_map.alias("_m"))
+    # The parser stops behind the first value.  Text behind it breaks at least one of two enclosing values.
+    listed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"p":'), "payload", F.lit("}")))
+    as_map = F.when(listed.isNotNull(), F.try_variant_get(named, "$.p", "map<string,variant>"))
     numeric = F.forall(F.map_values("_m"), lambda v: F.coalesce(
         F.schema_of_variant(v).rlike(NUMBER_TYPES) & v.try_cast(AMOUNT).isNotNull(), F.lit(False)))
-    valid = F.coalesce(F.col("_numbers"), F.lit(False)) & F.col("_m").isNotNull() & numeric
+    valid = F.col("_m").isNotNull() & F.coalesce(numeric, F.lit(False))
     amounts = F.transform_values("_m", lambda k, v: v.try_cast(AMOUNT))
-    return with_map.select("payload_id", valid.alias("valid"), F.when(valid, amounts).alias("orders_map"))
+    return payloads.select("payload_id", as_map.alias("_m")).select(
+        "payload_id", valid.alias("valid"), F.when(valid, amounts).alias("orders_map"))
 
 
 def payload_lines(payloads: DataFrame) -> DataFrame:

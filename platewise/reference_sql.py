@@ -611,8 +611,11 @@ WITH objects AS (
 entries AS (
     SELECT o.payload_id, e.key, e.value, e.type, e.id FROM objects o, json_each(o.payload) e
 ),
+kept AS (
+    SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY payload_id, key ORDER BY id DESC) = 1
+),
 invalid AS (
-    SELECT DISTINCT payload_id FROM entries
+    SELECT DISTINCT payload_id FROM kept
     WHERE type NOT IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE')
 ),
 valid AS (
@@ -620,8 +623,7 @@ valid AS (
 ),
 last_values AS (
     SELECT payload_id, key AS order_id, CAST(CAST(value AS VARCHAR) AS DECIMAL(30,12)) AS amount
-    FROM entries WHERE payload_id IN (SELECT payload_id FROM valid)
-    QUALIFY row_number() OVER (PARTITION BY payload_id, key ORDER BY id DESC) = 1
+    FROM kept WHERE payload_id IN (SELECT payload_id FROM valid)
 )
 """
 

@@ -70,6 +70,8 @@ def test_payload_totals(spark):
         (11, '{"a": 1.005}'),
         (12, '{"a": "3.5", "a": 1.00}'),
         (13, '{ "a" : 1e2 ,"b":-0.5 }'),
+        (14, '{"7": {"x": null}, "7": "3.00", "7": 1.00}'),
+        (15, '{"a": 1, "a": "2"}'), (16, '{"a": 1}}'), (17, '{"a": 1}]'), (18, '{"a": 1} x'), (19, '{"a": 1},{"b": 2}'),
     ]
     df = spark.createDataFrame(rows, "payload_id bigint, payload string").withColumn(
         "received_at", F.current_timestamp())
@@ -78,7 +80,8 @@ def test_payload_totals(spark):
     assert got[1] == (True, 2, Decimal("3.75"), "Total order value is: 3.75")
     assert got[2] == (True, 0, Decimal("0.00"), "Total order value is: 0.00")
     assert got[13] == (True, 2, Decimal("99.50"), "Total order value is: 99.50")
-    for bad in (3, 4, 6, 7, 9, 10, 12):
+    assert got[12] == got[14] == (True, 1, Decimal("1.00"), "Total order value is: 1.00")
+    for bad in (3, 4, 6, 7, 9, 10, 15, 16, 17, 18, 19):
         assert got[bad] == (False, None, None, None), bad
     assert got[5] == (True, 1, Decimal("2.50"), "Total order value is: 2.50")
     assert got[8] == (True, 2, Decimal("15.74"), "Total order value is: 15.74")
@@ -86,7 +89,7 @@ def test_payload_totals(spark):
     lines = {(r.payload_id, r.order_id): r.amount for r in payloads.payload_lines(df).collect()}
     assert lines[(5, "a")] == Decimal("2.5")
     assert lines[(8, "a")] == Decimal("21.390000001")
-    assert {k[0] for k in lines} == {1, 5, 8, 11, 13}
+    assert {k[0] for k in lines} == {1, 5, 8, 11, 12, 13, 14}
 
 
 # Message bodies below are made up for the test.
