@@ -69,3 +69,9 @@ def hour_after(col: Column | str) -> Column:
     """The start of the next hour: the batch time of the hourly run."""
     c = F.col(col) if isinstance(col, str) else col
     return F.date_trunc("hour", c) + F.expr("INTERVAL 1 HOUR")
+
+
+def business_day(filename: Column | str) -> Column:
+    """The date in a file's name: its first eight digits between underscores, null if they are no date."""
+    digits = F.regexp_extract(filename, "_([0-9]{8})_", 1)
+    return F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")).cast("date")

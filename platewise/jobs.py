@@ -1,7 +1,8 @@
 """Ready-to-run jobs: each takes a session and a data folder and returns the
 result as a DataFrame.  The folder holds the landed tables as Parquet
 (``landing_files``, ``landing_rows``, ``sale_messages``, ``order_payloads``);
-the landing jobs also accept a landing folder of CSV files instead.
+the landing jobs also accept a landing folder of CSV files instead.  Reports also
+accept the folder of a warehouse, and then read its stored summaries.
 """
 
 from __future__ import annotations
@@ -11,18 +12,22 @@ from pyspark.sql import functions as F
 
 from platewise.operators import (
     clean,
+    customers,
     ingest,
     messages,
     payloads,
+    profile,
     rankings,
     reports,
     sketches,
     star,
 )
+from platewise.plans import unified
 from platewise.plans.corrections import CorrectedWarehouse
 from platewise.plans.fresh import FreshBuild
 from platewise.plans.pages import Dashboard
 from platewise.plans.partners import PartnerExports
+from platewise.plans.stored import StoredBuild
 from platewise.plans.trends import DailyTrend, VisitorEstimates
 from platewise.plans.warehouse import Warehouse
 from platewise.session import apply_runtime_conf, new_work_dir
@@ -35,7 +40,7 @@ CHECKED_TABLES = ["dim_restaurant", "dim_customer", "dim_food", "restaurant_visi
 
 def _build(spark: SparkSession, root: str) -> FreshBuild:
     apply_runtime_conf(spark)
-    return FreshBuild.from_folder(spark, root)
+    return StoredBuild.find(spark, root) or FreshBuild.from_folder(spark, root)
 
 
 def _shared(spark: SparkSession, root: str, what: str = "pairs", restaurant: str | None = None) -> FreshBuild:
@@ -204,20 +209,20 @@ def most_popular_dish_fresh_build(spark: SparkSession, root: str) -> DataFrame:
     return _build(spark, root).most_popular_dish()
 
 
-def top_food_per_restaurant(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.top_food_per_restaurant(_build(spark, root).food_sales)
+def top_food_per_restaurant(spark: SparkSession, root: str, restaurant: str | None = None) -> DataFrame:
+    return rankings.top_food_per_restaurant(reports.filter_restaurant(_build(spark, root).food_sales, restaurant))
 
 
-def top_revenue_food_per_restaurant(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.top_revenue_food_per_restaurant(_build(spark, root).food_sales)
+def top_revenue_food_per_restaurant(spark: SparkSession, root: str, restaurant: str | None = None) -> DataFrame:
+    return rankings.top_revenue_food_per_restaurant(reports.filter_restaurant(_build(spark, root).food_sales, restaurant))
 
 
-def top_customer_per_restaurant(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.top_customer_per_restaurant(_build(spark, root).customer_visits)
+def top_customer_per_restaurant(spark: SparkSession, root: str, restaurant: str | None = None) -> DataFrame:
+    return rankings.top_customer_per_restaurant(reports.filter_restaurant(_build(spark, root).customer_visits, restaurant))
 
 
-def favorite_restaurant_per_customer(spark: SparkSession, root: str) -> DataFrame:
-    return rankings.favorite_restaurant_per_customer(_build(spark, root).customer_visits)
+def favorite_restaurant_per_customer(spark: SparkSession, root: str, restaurant: str | None = None) -> DataFrame:
+    return rankings.favorite_restaurant_per_customer(reports.filter_restaurant(_build(spark, root).customer_visits, restaurant))
 
 
 def most_visited_restaurant(spark: SparkSession, root: str) -> DataFrame:
@@ -256,6 +261,16 @@ def ranked_customer_visits(spark: SparkSession, root: str) -> DataFrame:
     return rankings.ranked_customer_visits(_build(spark, root).customer_visits)
 
 
+def raw_sales_profile(spark: SparkSession, root: str) -> DataFrame:
+    """What each column of the raw sales holds."""
+    return profile.profile_columns(_build(spark, root).raw)
+
+
+def returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers come back to a restaurant, week by week after their first visit."""
+    return customers.returning_customers(_build(spark, root).staged)
+
+
 def restaurant_list(spark: SparkSession, root: str) -> DataFrame:
     return reports.restaurant_list(_build(spark, root).dim_restaurant)
 
@@ -356,6 +371,13 @@ def partner_sales(spark: SparkSession, root: str, warehouse_root: str | None = N
     return _loaded_exports(spark, root, warehouse_root).sales()
 
 
+def unified_restaurants(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Restaurants over files, messages and partners' exports, all spellings of a name as one."""
+    work = warehouse_root or new_work_dir(spark, "unified")
+    sources = {"file": _build(spark, root).staged, "message": message_sales(spark, root), "partner": partner_sales(spark, root, f"{work}/partners")}
+    return unified.unified_restaurants(*unified.unify(sources, work))
+
+
 # Message log -----------------------------------------------------------------
 
 def _parsed_messages(spark: SparkSession, root: str) -> DataFrame:

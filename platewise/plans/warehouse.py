@@ -138,6 +138,11 @@ class Warehouse:
         kept = stored.where(F.col("slot").isin(slots)) if slots else stored  # not committed yet: the run's own
         return kept.where(F.col("version") == v).drop("version", "slot")
 
+    def of_batches(self, name: str) -> DataFrame:
+        """Rows that a table keeps for every batch, of committed batches only."""
+        done = self.commits().select(F.col("batch_id").alias("version")).distinct()
+        return self._stored(name).join(done, "version", "left_semi").drop("version", "file_id", "extra")
+
     def _stored(self, name: str) -> DataFrame | None:
         """A stored table; None if it never got a row and its columns are not known here."""
         if name in self._schemas:
