@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from platewise.llm.storage import saved
 
-CANDIDATES = 8192  # rows in a block
+CANDIDATES = 4096  # rows in a block
 ANCHORS = 128  # rows in a block, and wide enough for whole cache lines of sums
 STRIP = 1024  # candidates that are scored at once
+HELD = 50_000  # lists of best rows that a task keeps before it hands them on
 
 BLOCK = "ids array<long>, labels array<long>, width int, planes int, bits binary"
 ANCHOR_BLOCK = "anchor_ids array<long>, anchor_labels array<long>, anchor_width int, components array<long>, bounds array<long>"
@@ -71,8 +72,11 @@ def _pack_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for start in range(0, batch.num_rows, CANDIDATES):
             rows = batch.slice(start, CANDIDATES)
             ids, labels = (rows[n].to_numpy(zero_copy_only=False) for n in ("vec_id", "label"))
-            order = np.lexsort((ids, labels))
-            vectors = _matrix(rows["components"])[order]
+            order, vectors = np.lexsort((ids, labels)), _matrix(rows["components"])
+            if len(np.unique(ids)) < len(ids):  # exact copies count once
+                first = np.unique(np.column_stack([ids, labels, vectors]), axis=0, return_index=True)[1]
+                order = order[np.isin(order, first)]
+            vectors = vectors[order]
             planes = bit_planes(vectors)
             yield pa.RecordBatch.from_arrays([
                 pa.array([ids[order]]), pa.array([labels[order]]), pa.array([vectors.shape[1]], pa.int32()),
@@ -106,20 +110,40 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
                    array("bounds").reshape(len(anchor_ids), -1))
 
 
-def _pairs(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
-    """Columns of ``PAIR`` from (anchor id, positive id, positive score, found ids, their scores)."""
-    if rows:
-        counts = [len(r[3]) for r in rows]
-        columns = [np.repeat(np.array([r[k] for r in rows], np.int64), counts) for k in range(3)]
-        columns += [np.concatenate([r[k] for r in rows]).astype(np.int64) for k in (3, 4)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.split()[0] for f in PAIR.split(", ")])
+class BestRows:
+    """The ``count`` best rows of each anchor and positive over all blocks of a task."""
+
+    def __init__(self, count: int):
+        self.count, self.held = count, {}
+
+    def add(self, key: tuple[int, int, int], ids: np.ndarray, score: np.ndarray) -> None:
+        """``key`` is an anchor's id, its positive's id and that one's score."""
+        if key in self.held:
+            known, theirs = self.held[key]
+            if len(known) == self.count and score[0] < theirs[-1]:
+                return
+            ids, score = np.concatenate([known, ids]), np.concatenate([theirs, score])
+            order = np.lexsort((ids, ~score))
+            ids, score = ids[order], score[order]
+            new = np.concatenate([[True], (ids[1:] != ids[:-1]) | (score[1:] != score[:-1])])
+            ids, score = ids[new][:self.count], score[new][:self.count]
+        self.held[key] = ids, score
+
+    def flush(self, least: int = 0) -> Iterator[pa.RecordBatch]:
+        """Hand on all lists as columns of ``PAIR``, if there are more than ``least``."""
+        if len(self.held) > least:
+            keys, found = np.array(list(self.held), np.int64), list(self.held.values())
+            counts = [len(ids) for ids, _ in found]
+            columns = [np.repeat(keys[:, k], counts) for k in range(3)] + [np.concatenate([f[k] for f in found]) for k in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f.split()[0] for f in PAIR.split(", ")])
+            self.held.clear()
 
 
 def _nearest_alike(count: int):
     """The best rows of each anchor's own label in each block; only that label's rows are scored."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = BestRows(count)
         for ids, labels, planes, anchor_ids, anchor_labels, sums, _ in _blocks(batches):
-            found = []
             for label in np.intersect1d(labels, anchor_labels):
                 start, end = np.searchsorted(labels, label), np.searchsorted(labels, label, "right")
                 mine = np.flatnonzero(anchor_labels == label)
@@ -127,19 +151,22 @@ def _nearest_alike(count: int):
                 for anchor, row in zip(anchor_ids[mine], same, strict=True):
                     others = np.flatnonzero(ids[start:end] != anchor)
                     best = others[np.argsort(~row[others], kind="stable")[:count]]
-                    found.append((anchor, 0, 0, ids[start:end][best], row[best]))
-            yield from _pairs(found)
+                    if len(best):
+                        found.add((anchor, 0, 0), ids[start:end][best], row[best].astype(np.int64))
+            yield from found.flush(HELD)
+        yield from found.flush()
     return run
 
 
 def _below_positives(count: int, low: int, high: int):
     """The best rows of other labels in each block whose scores lie in the range of each positive."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = BestRows(count)
         for ids, labels, planes, anchor_ids, anchor_labels, sums, bounds in _blocks(batches):
             order = np.argsort(ids, kind="stable")
             ids, labels, planes = ids[order], labels[order], planes[:, order]
             for start in range(0, len(ids), STRIP):
-                part, found = slice(start, start + STRIP), []
+                part = slice(start, start + STRIP)
                 for anchor, label, row, known in zip(anchor_ids, anchor_labels, scores(planes[:, part], sums).T, bounds, strict=True):
                     row = row.astype(np.int64)
                     positives = [(known[i], known[i + 1]) for i in range(1, 1 + 2 * known[0], 2)]
@@ -154,8 +181,9 @@ def _below_positives(count: int, low: int, high: int):
                         first, end = np.searchsorted(falling, ~most), np.searchsorted(falling, ~least, "right")
                         best = inside[first:min(end, first + count)]
                         if len(best):
-                            found.append((anchor, positive, score, ids[part][best], row[best]))
-                yield from _pairs(found)
+                            found.add((anchor, positive, score), ids[part][best], row[best])
+            yield from found.flush(HELD)
+        yield from found.flush()
     return run
 
 
@@ -183,7 +211,8 @@ def mine(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite)
     components = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
     label = F.col("label").cast("long").alias("label")
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each part returns its best rows for every anchor, so there are no more parts than keep all cores busy.
+    parts = 2 * rows.sparkSession.sparkContext.defaultParallelism
 
     packed = usable.select("vec_id", label, components.alias("components")).mapInArrow(_pack_candidates, BLOCK)
     candidates = saved(packed, "candidates").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))

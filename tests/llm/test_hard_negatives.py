@@ -24,6 +24,11 @@ def brute_force(rows, is_anchor, positives, negatives):
     return out
 
 
+@pytest.fixture(scope="module", params=[1, 5])
+def partitions(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(3)
@@ -34,8 +39,8 @@ def rows():
                    (404, 1, [math.inf] * 19), (405, 1, []), (406, 2, [0.5] * 30), (407, 0, [-300.25, 7000.0]), (410, 9, [0.1] * 19)]
 
 
-def test_equals_all_inner_products(spark, rows, monkeypatch):
-    table = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, label int, embedding array<float>, score string").repartition(5)
+def test_equals_all_inner_products(spark, rows, partitions):
+    table = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, label int, embedding array<float>, score string").repartition(partitions)
     found = hard_negatives.mine(table, table.vec_id % 10 == 0, positives=3, negatives=4)
     got = [tuple(r) for r in found.collect()]
     want = brute_force(rows, lambda i: i % 10 == 0, 3, 4)
