@@ -24,6 +24,7 @@ from platewise.operators import (
 )
 from platewise.plans import unified
 from platewise.plans.corrections import CorrectedWarehouse
+from platewise.plans.feed import SummaryFeed
 from platewise.plans.fresh import FreshBuild
 from platewise.plans.pages import Dashboard
 from platewise.plans.partners import PartnerExports
@@ -346,6 +347,13 @@ def approx_unique_visitors_merge(spark: SparkSession, root: str, warehouse_root:
     return estimates.table()
 
 
+def summary_change_feed(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """The summary values that each batch changed, with their old and new state."""
+    feed = SummaryFeed(_refreshed(spark, root, warehouse_root, "feed"))
+    feed.publish()
+    return feed.table()
+
+
 def dashboard_pages(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Every page of the dashboard, for all restaurants and for each single one."""
     dashboard = Dashboard(_refreshed(spark, root, warehouse_root, "dashboard"))

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from platewise.operators import reports
+from platewise.plans.feed import SummaryFeed
 from platewise.plans.fresh import FreshBuild
 from platewise.plans.pages import Dashboard
 from platewise.plans.trends import DailyTrend, VisitorEstimates
@@ -22,7 +23,7 @@ EXPORTS = [
     ("raw/pos_1_20240101_11.csv", ["inn,tea,Ada,1.00", "inn,pie,Bo,2.00", "bar,tea,Ada,1.00"]),
     ("raw/pos_1_20240102_12345678.csv", ["inn,tea,Ada,4.00", "inn,tea,Cy,4.00", "inn,tea,Cy,4.00"]),
     ("raw/pos_2_20240101_13.csv", ["inn,tea,Ada,8.00", "inn,tea,Di,8.00", "pub,tea,Ed,1.00"]),
-    ("raw/pos_20240230_x.csv", ["inn,tea,Flo,16.00"]),
+    ("raw/pos_20240230_x.csv", ["inn,tea,Flo,16.00", "bar,tea,Ada,0.00"]),
 ]
 
 
@@ -30,6 +31,23 @@ def files(spark, count):
     return landing(spark, [(i, path, HEADER + "\n".join(lines), START + dt.timedelta(hours=i)) for i, (path, lines) in enumerate(EXPORTS[:count])])
 
 
+def plain_feed():
+    """Every value's state after each export, counted anew."""
+    out, before = {}, {}
+    for n in range(1, len(EXPORTS) + 1):
+        now, guests = defaultdict(Decimal), defaultdict(set)
+        for line in (line for _, lines in EXPORTS[:n] for line in lines):
+            restaurant, food, customer, cost = line.split(",")
+            guests[restaurant].add(customer)
+            for item, counted, summed in ((None, "visitors_count", "earnings"), (food, "total_orders", "total_revenue"), (customer, "visit_count", "total_spent")):
+                now[counted, restaurant, item] += 1
+                now[summed, restaurant, item] += Decimal(cost)
+        now |= {("unique_visitors_count", r, None): Decimal(len(g)) for r, g in guests.items()}
+        out |= {(n, *key): (before.get(key), value) for key, value in now.items() if before.get(key) != value}
+        before = now
+    return out
+
+
 def plain_trend(count):
     out = defaultdict(lambda: [0, set(), Decimal(0), None])
     for i, (path, lines) in enumerate(EXPORTS[:count]):
@@ -46,15 +64,16 @@ def plain_trend(count):
 
 def test_each_run_works_in_only_its_batches(spark, scratch):
     wh = Warehouse(spark, scratch)
-    trend, estimates, dashboard = DailyTrend(wh), VisitorEstimates(wh), Dashboard(wh)
+    trend, estimates, dashboard, feed = DailyTrend(wh), VisitorEstimates(wh), Dashboard(wh), SummaryFeed(wh)
     for count in (2, 3, 4):
         wh.run(*files(spark, count))
-        for step in (trend.revise, estimates.merge, trend.revise, estimates.merge, dashboard.refresh):
+        for step in (trend.revise, estimates.merge, trend.revise, estimates.merge, dashboard.refresh, feed.publish, feed.publish):
             step()
         got = {(r.restaurant_name, r.business_day): (r.visitors_count, r.unique_visitors_count, r.earnings, r.revised_at) for r in trend.table().collect()}
         assert got == plain_trend(count)
     merged = {(r.loaded_at.hour, r.restaurant_name): (round(r.batch_estimate), round(r.merged_estimate), r.visitors_count) for r in estimates.table().collect()}
-    assert merged == {(1, "inn"): (2, 2, 2), (1, "bar"): (1, 1, 1), (2, "inn"): (2, 3, 5), (3, "inn"): (2, 4, 7), (3, "pub"): (1, 1, 1), (4, "inn"): (1, 5, 8)}
+    assert merged == {(1, "inn"): (2, 2, 2), (1, "bar"): (1, 1, 1), (2, "inn"): (2, 3, 5), (3, "inn"): (2, 4, 7), (3, "pub"): (1, 1, 1), (4, "inn"): (1, 5, 8), (4, "bar"): (1, 1, 2)}
+    assert {(r.loaded_at.hour, r.measure, r.restaurant_name, r.item): (r.old_value, r.new_value) for r in feed.table().collect()} == plain_feed()
     page = {(r.section, r.restaurant_name, r.item): r.measure for r in dashboard.page("inn").collect()}
     assert page["Most Frequent Customer", None, "Ada"] == 3 and page["Favorite Resto Per Customer", "inn", "Di"] == 1
     assert {r for _, r, _ in page} == {None, "inn"}
