@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +48,17 @@ def place_in_corpus(sets: list[np.ndarray], parts: int) -> tuple[np.ndarray, np.
     return np.unique(np.concatenate(sets) % np.uint64(parts << 32), return_inverse=True)
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers by their differences, byte by byte: where they mostly rise, the upper bytes nearly vanish."""
+    steps = np.diff(numbers.astype(np.uint32), prepend=np.uint32(0))
+    return zstandard.compress(np.ascontiguousarray(steps.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4")
+    return np.cumsum(steps.ravel(), dtype=np.uint32)
+
+
 def rarest(order: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(set, n-gram) of the rarest n-grams, so many that similar sets have one of them in common.
 
@@ -179,32 +191,34 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
                 continue
             places, index = place_in_corpus([sets[i] for i in used], parts)
             name, ids = uuid.uuid4().hex, batch["doc_id"].take(pa.array(used)).to_numpy()
-            yield filled(MARKS, slice=[name], ids=[ids.tobytes()], numbers=[index.astype(np.int32).tobytes()], counts=[sizes[used].tobytes()])
+            # In rising order within each document they take less room.
+            rising = np.sort((np.repeat(np.arange(len(used)), sizes[used]) << 32) + index.ravel())
+            yield filled(MARKS, slice=[name], ids=[ids.tobytes()], numbers=[packed(rising & 0xFFFFFFFF)], counts=[sizes[used].tobytes()])
             counts = np.minimum(np.bincount(index), 255).astype(np.uint8)
             found, start = np.unique(places >> np.uint64(32), return_index=True)
             ends = [*start[1:], len(places)]
             yield filled(MARKS, slice=[name] * len(found), part=found.astype(np.int64),
-                         numbers=[places[a:b].astype(np.uint32).tobytes() for a, b in zip(start, ends, strict=True)],
+                         numbers=[packed(places[a:b]) for a, b in zip(start, ends, strict=True)],
                          counts=[counts[a:b].tobytes() for a, b in zip(start, ends, strict=True)])
 
     def rank(part: pd.DataFrame) -> pd.DataFrame:
         """How frequent each n-gram of one part is; 0 for those of one document alone."""
-        numbers = [np.frombuffer(n, np.uint32) for n in part["numbers"]]
+        numbers = [unpacked(n) for n in part["numbers"]]
         _, index = np.unique(np.concatenate(numbers), return_inverse=True)
         total = np.bincount(index, np.frombuffer(b"".join(part["counts"]), np.uint8))
         ranks = np.split(np.minimum(4 * np.log2(total), 255).astype(np.uint8)[index], np.cumsum([len(n) for n in numbers])[:-1])
         return pd.DataFrame({"slice": part["slice"], "part": part["part"], "ranks": [r.tobytes() for r in ranks],
-                             "shared": [n[r > 0].tobytes() for n, r in zip(numbers, ranks, strict=True)]})
+                             "shared": [packed(n[r > 0]) for n, r in zip(numbers, ranks, strict=True)]})
 
     def choose(held: pd.DataFrame, ranked: pd.DataFrame) -> pd.DataFrame:
         """The rarest n-grams of a slice's documents, without those that no other document has."""
         ranked = ranked.sort_values("part")
         ranks = np.frombuffer(b"".join(ranked["ranks"]), np.uint8).astype(np.uint64)
         order = ranks << np.uint64(56)
-        order[ranks > 0] += np.concatenate([np.frombuffer(s, np.uint32) + (np.uint64(p) << np.uint64(32))
+        order[ranks > 0] += np.concatenate([unpacked(s) + (np.uint64(p) << np.uint64(32))
                                             for p, s in zip(ranked["part"], ranked["shared"], strict=True)])
         ids = np.frombuffer(held["ids"].iloc[0], np.int64)
-        order = order[np.frombuffer(held["numbers"].iloc[0], np.int32)]
+        order = order[unpacked(held["numbers"].iloc[0])]
         owner, grams = rarest(order, np.frombuffer(held["counts"].iloc[0], np.int64), percent)
         owner, grams = ids[owner[grams > 0]], grams[grams > 0]
         # One row a slice for each n-gram; other documents that have it link to that row's.
