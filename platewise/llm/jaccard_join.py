@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from platewise.llm.components import components
 from platewise.llm.storage import saved
-from platewise.llm.words import filled, mixed, shingles, text_slices
+from platewise.llm.words import filled, mixed, release_memory, shingles, text_slices
 
 BLOCK_ROWS = 3000  # documents that one task compares at a time
-PART_BYTES = 16 << 20  # text whose n-grams one task counts
+PART_BYTES = 8 << 20  # text whose n-grams one task counts
 
 #: Rows about a document, a slice of documents, or a slice's n-grams in one part of the corpus.
 MARKS = ("doc_id long, n_shingles long, set_sum long, other long, slice string, part long, ids binary, "
@@ -207,6 +207,8 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
         _, index = np.unique(np.concatenate(numbers), return_inverse=True)
         total = np.bincount(index, np.frombuffer(b"".join(part["counts"]), np.uint8))
         ranks = np.split(np.minimum(4 * np.log2(total), 255).astype(np.uint8)[index], np.cumsum([len(n) for n in numbers])[:-1])
+        del index, total
+        release_memory()
         return pd.DataFrame({"slice": part["slice"], "part": part["part"], "ranks": [r.tobytes() for r in ranks],
                              "shared": [packed(n[r > 0]) for n, r in zip(numbers, ranks, strict=True)]})
 
@@ -225,6 +227,8 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
         keys, first, where = np.unique(grams, return_index=True, return_inverse=True)
         pairs = np.unique(np.stack([owner, owner[first[where]]], 1), axis=0)
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        del order, ranks
+        release_memory()
         return pd.DataFrame({"doc_id": np.concatenate([owner[first], pairs[:, 0]]),
                              "gram": pd.array(np.concatenate([keys.view(np.int64), pairs[:, 1]]), "Int64"),
                              "linked": np.repeat([False, True], [len(keys), len(pairs)])})
@@ -260,6 +264,7 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
         ids = block["doc_id"].to_numpy()
         group = linked_groups(ngram_sets(pa.array(block["text"], pa.string()), size), percent)
         found = ids != ids[group]
+        release_memory()
         return pd.DataFrame({"a": ids[found], "b": ids[group[found]]})
 
     links = docs.join(tasks, "doc_id").groupBy("block", "low", "high").applyInPandas(join_block, "a long, b long")
