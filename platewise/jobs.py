@@ -304,9 +304,9 @@ def restaurant_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
     """Checks of the stored warehouse, after the hourly job has loaded what is due."""
     wh = _refreshed(spark, root, warehouse_root, "checked")
-    if wh.current_version() is None:
-        wh = _shared(spark, root, "staged")  # nothing is stored yet: the same tables without rows
-        return reports.data_quality_report(wh.fact, *(getattr(wh, name) for name in CHECKED_TABLES))
+    if wh.current_version() is None:  # nothing was accepted, so the tables have no rows
+        empty = _build(spark, root)
+        return reports.data_quality_report(empty.fact, *(getattr(empty, name) for name in CHECKED_TABLES))
     return reports.data_quality_report(wh.fact(), *map(wh.table, CHECKED_TABLES))
 
 

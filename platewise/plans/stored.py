@@ -22,7 +22,7 @@ class StoredBuild(FreshBuild):
     def find(cls, spark: SparkSession, root: str) -> StoredBuild | None:
         """The warehouse below ``root``, if there is one."""
         warehouse = Warehouse(spark, root)
-        return None if warehouse.current_version() is None else cls(warehouse)
+        return None if warehouse._stored("commits") is None else cls(warehouse)
 
     def shared(self, what: str = "pairs", restaurant: str | None = None) -> StoredBuild:
         return self
