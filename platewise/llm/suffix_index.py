@@ -27,6 +27,7 @@ from platewise.llm.words import mixed, text_slices
 GRAM = 12
 LONGEST_STRETCH = 48  # strings that start in one stretch
 BYTES_PER_PART = 4 << 20
+BATCH_STRINGS = 1 << 20  # sorted at a time; many small batches would be merged again and again
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -171,9 +172,10 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             values, used = np.unique(np.concatenate(grams), return_counts=True)
             shared = values[used > 1]
             index, batches = SuffixLevels(), []
-            for gram, packed in zip(grams, part["stretches"], strict=True):
-                batches.append(_suffixes(zstandard.decompress(packed), np.isin(gram, shared), length))
-                keys, count, own, _, ids, _ = batches[-1]
+            for batch in _large_batches(_suffixes(zstandard.decompress(packed), np.isin(gram, shared), length)
+                                        for gram, packed in zip(grams, part["stretches"], strict=True)):
+                batches.append(batch)
+                keys, count, own, _, ids, _ = batch
                 order = np.argsort(keys)
                 batches[-1] = (order, *batches[-1])
                 index.add(keys[order], np.repeat(ids[own], count)[order])
@@ -217,6 +219,26 @@ def _suffixes(body: bytes, wanted: np.ndarray, length: int) -> tuple[np.ndarray,
     return keys, count, own, start, ids, versions
 
 
+def _large_batches(batches: Iterator[tuple[np.ndarray, ...]], strings: int = BATCH_STRINGS) -> Iterator[tuple[np.ndarray, ...]]:
+    """Results of ``_suffixes`` put together until they hold ``strings`` strings or more."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += len(batch[0])
+        if held >= strings:
+            yield _together(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield _together(waiting)
+
+
+def _together(batches: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    keys, count, own, start, ids, versions = zip(*batches, strict=True)
+    before = np.cumsum([0, *map(len, ids)])  # documents of the batches before
+    own = [o + b for o, b in zip(own, before[:-1], strict=True)]
+    return tuple(np.concatenate(c) for c in (keys, count, own, start, ids, versions))
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, bytes_per_part: int = BYTES_PER_PART, with_text: bool = False) -> DataFrame:
     """Every document without the bytes that earlier documents hold in strings of ``length`` bytes.
 

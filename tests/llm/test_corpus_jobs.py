@@ -108,6 +108,18 @@ def test_repeated_bytes_equal_a_set_of_strings(docs, nothing):
     assert suffix_index.remove_repeats(nothing).count() == 0
 
 
+def test_small_batches_of_strings_are_sorted_together():
+    def batch(key, doc):
+        one = np.array([key], np.uint64), np.array([1]), np.array([0]), np.array([key]), np.array([doc]), np.array([-doc])
+        return tuple(np.concatenate([c, c]) for c in one[:4]) + one[4:]
+
+    batches = list(suffix_index._large_batches((batch(k, 10 + k) for k in range(5)), strings=4))
+    assert [len(keys) for keys, *_ in batches] == [4, 4, 2]
+    for keys, _, own, start, ids, versions in batches:
+        assert ids[own].tolist() == [10 + k for k in keys.tolist()] == [10 + s for s in start.tolist()]
+        assert (versions == -ids).all()
+
+
 def test_repeated_passages_are_found_and_cut(docs, nothing):
     texts = texts_by_id(docs)
     flagged = {r.doc_id for r in compact_windows.repeated_passages(docs).collect()}
