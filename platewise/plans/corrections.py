@@ -21,10 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.text import MONEY_SUM
+from platewise.functions.text import MONEY_SUM, key_text, packed_key
 from platewise.operators.ingest import ARCHIVED, content_prints
 from platewise.plans.warehouse import KEPT_VERSIONS, Warehouse
-from platewise.sources import landed
+from platewise.sources import landed, landing
 
 CONTENTS = "file_id bigint, path string, arrived_at timestamp, loaded_at timestamp, content string, version bigint"
 STANDING = "file_id bigint, loaded_at timestamp, counts boolean, replaced_by bigint, repeats bigint, version bigint"
@@ -79,6 +79,7 @@ class CorrectedWarehouse:
         if landed.HOUR in lines.columns:
             lines = landed.of_hours(lines, new)
         content = F.sha2(F.to_json(F.struct("header", "lines", "_h1", "_h2")), 256)
+        new = landing.for_every_task(new, listing.count())
         prints = content_prints(new, lines).select("file_id", "path", "arrived_at", "loaded_at", content.alias("content"))
         wh._overwrite(prints.withColumn("version", F.lit(version)), "file_contents", "version")
         return wh._read_log("file_contents", CONTENTS).where(F.col("version") <= version)
@@ -101,8 +102,11 @@ class CorrectedWarehouse:
         moved = stored.where("counted is null or counted <> counts").select("file_id", "loaded_at", "counts", "counted")
         step = F.col("counts").cast("int") - F.coalesce(F.col("counted").cast("int"), F.lit(0))
         held = (~F.col("counts")).cast("int") - F.coalesce((~F.col("counted")).cast("int"), F.lit(0))
-        delta = wh.stored_fact().join(moved, ["file_id", "loaded_at"]).groupBy("restaurant_id", "customer_id").agg(
+        moved = landing.for_every_task(moved, stored.count())
+        pair = [packed_key(c).alias(c) for c in ("restaurant_id", "customer_id")]
+        delta = wh.stored_fact().join(moved, ["file_id", "loaded_at"]).groupBy(*pair).agg(
             F.sum(step).alias("sales"), F.sum(F.col("food_cost") * step).cast(MONEY_SUM).alias("amount"), F.sum(held).alias("withdrawn"))
+        delta = delta.withColumns({c: key_text(c) for c in ("restaurant_id", "customer_id")})
         total = self._pairs(done, slot).unionByName(delta).groupBy("restaurant_id", "customer_id").agg(
             F.sum("sales").alias("sales"), F.sum("amount").cast(MONEY_SUM).alias("amount"), F.sum("withdrawn").alias("withdrawn"))
         slot = (slot + 1) % KEPT_VERSIONS
