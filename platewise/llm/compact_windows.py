@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.storage import saved
@@ -27,6 +27,7 @@ PASSAGE = 50  # words
 FUNCTIONS = 4
 SIMILARITY = 0.8
 BLOCK_ROWS = 2000  # windows of one signature that a task compares at a time
+MARKS = 1024  # places where a text marks the shingles around a signature
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -82,30 +83,39 @@ def near_copies(group: np.ndarray, doc: np.ndarray, around: np.ndarray, low: np.
         sums = np.pad(np.cumsum(hits, 1, dtype=np.int32), ((0, 0), (1, 0)))
         return sums[:, width:] - sums[:, :-width] >= need
 
-    # Most passages leave at once: too few of their shingles are in any earlier document of the group.
-    _, code = np.unique((group.astype(np.uint64)[:, None] << np.uint64(32)) + around, return_inverse=True)
-    code = code.reshape(around.shape)
-    least = np.full(code.max(initial=0) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(least, code.ravel(), np.repeat(doc, around.shape[1]))
-    left = enough(there & (least[code] < doc[:, None])) & (starts >= low[:, None]) & (starts <= high[:, None])
-
-    held = np.unique((rows.astype(np.uint64)[:, None] << np.uint64(32)) + around)
     new_group = np.concatenate([[True], group[1:] != group[:-1]])[: len(rows)]
     new_doc = new_group | np.concatenate([[True], doc[1:] != doc[:-1]])[: len(rows)]
     other = np.maximum.accumulate(np.where(new_group, rows, 0))
     end = np.maximum.accumulate(np.where(new_doc, rows, 0))
-    out = [(np.zeros(0, np.int64),) * 4]
-    own = rows
-    while len(own := own[left[own].any(1) & (other[own] < end[own])]):
+
+    # Most passages leave at once: too few of their shingles are in any earlier document of the group.
+    # Shingles that share a place in the table only let more of them stay.
+    bits = around.size.bit_length() + 1
+    place = mixed((group.astype(np.uint64)[:, None] << np.uint64(32)) + around) >> np.uint64(64 - bits)
+    least = np.zeros(1 << bits, np.int64)
+    least[place.ravel()[::-1]] = np.repeat(rows, around.shape[1])[::-1]  # the first row is written last
+    left = enough(there & (least[place] < end[:, None])) & (starts >= low[:, None]) & (starts <= high[:, None])
+
+    held = ((rows.astype(np.uint64)[:, None] << np.uint64(32)) + np.sort(around, 1)).ravel()
+    mark = (around >> np.uint64(1)) % np.uint64(MARKS)
+    marked = np.zeros((len(rows), MARKS), bool)
+    marked[rows[:, None], mark] = True
+    out, done = [(np.zeros(0, np.int64),) * 4], np.zeros(len(rows), bool)
+    own = rows[left.any(1)]
+    while len(own := own[other[own] < end[own]]):
         for part in np.array_split(own, len(own) // 8192 + 1):
+            # The marks of two texts tell most pairs apart; only the others are compared shingle by shingle.
+            part = part[(there[part] & marked[other[part, None], mark[part]]).sum(1) >= need]
             wanted = (other[part].astype(np.uint64)[:, None] << np.uint64(32)) + around[part]
             at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
             alike = enough(there[part] & (held[at] == wanted)) & left[part]
             left[part] &= ~alike
+            done[part] = ~left[part].any(1)
             edges = np.diff(np.pad(alike, ((0, 0), (1, 1))).astype(np.int8), axis=1)
             (row, first), last = np.nonzero(edges == 1), np.nonzero(edges == -1)[1] - 1
             out.append((part[row], doc[other[part[row]]], first, last))
         other[own] += 1
+        own = own[~done[own]]
     return tuple(np.concatenate(c) for c in zip(*out, strict=True))
 
 
@@ -143,16 +153,17 @@ def _spans(docs: DataFrame, passage: int) -> DataFrame:
                      *(pa.array((p - begin).astype(np.int32)) for p in places), pa.array(around.view(np.int64))],
                     ["signature", "doc_id", "version", "least", "low", "high", "around"])
 
-    signed = saved(docs.mapInArrow(sign, f"{passages}, around long"), "compact-windows")
-    several = lambda rows: rows.groupBy("signature").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
-    shared = saved(signed.join(several(signed).select("signature"), "signature"), "shared-windows")
+    # All windows of a signature meet in one shuffle, and only those that another document shares are kept.
+    signed = docs.mapInArrow(sign, f"{passages}, around long").repartition("signature")
+    alike, signature = Window.partitionBy("signature", "around"), Window.partitionBy("signature")
     # Of windows with the same text around them, those of the first document stand for all.
-    firsts = shared.groupBy("signature", "around").agg(F.min("doc_id").alias("earlier_doc_id"))
-    shared = saved(shared.join(firsts, ["signature", "around"]).drop("around"), "first-windows")
-    same = shared.where("doc_id > earlier_doc_id").select("doc_id", "version", "earlier_doc_id", "low", "high")
-    differing = shared.where("doc_id = earlier_doc_id").drop("earlier_doc_id")
-    sizes = several(differing).select("signature", "n")
-    differing = saved(differing.join(sizes, "signature"), "differing-windows")
+    first = F.col("doc_id") == F.col("earlier_doc_id")
+    shared = signed.withColumn("earlier_doc_id", F.min("doc_id").over(alike)).withColumns({
+        "n": F.count(F.when(first, 1)).over(signature), "last_doc_id": F.max(F.when(first, F.col("doc_id"))).over(signature),
+        "first_doc_id": F.min("doc_id").over(signature)})
+    shared = saved(shared.where(~first | (F.col("first_doc_id") < F.col("last_doc_id"))).drop("around", "first_doc_id", "last_doc_id"), "shared-windows")
+    same = shared.where(~first).select("doc_id", "version", "earlier_doc_id", "low", "high")
+    differing = shared.where(first).drop("earlier_doc_id")
     tasks = differing.count() // BLOCK_ROWS * 2 + 1
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
