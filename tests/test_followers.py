@@ -79,6 +79,18 @@ def test_each_run_works_in_only_its_batches(spark, scratch):
     assert {r for _, r, _ in page} == {None, "inn"}
 
 
+def test_feed_shows_finished_runs_only(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch)
+    wh.run(*files(spark, len(EXPORTS)))
+    feed = SummaryFeed(wh)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(feed, "_finish", lambda *_: None)
+        feed.publish()
+        assert feed.table().count() == 0
+    feed.publish()
+    assert {(r.loaded_at.hour, r.measure, r.restaurant_name, r.item): (r.old_value, r.new_value) for r in feed.table().collect()} == plain_feed()
+
+
 @pytest.fixture(scope="module")
 def landed(spark, data_dir):
     from platewise.session import new_work_dir
