@@ -91,6 +91,16 @@ def test_feed_shows_finished_runs_only(spark, scratch, monkeypatch):
     assert {(r.loaded_at.hour, r.measure, r.restaurant_name, r.item): (r.old_value, r.new_value) for r in feed.table().collect()} == plain_feed()
 
 
+def test_a_run_stores_a_customer_once_a_day(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.run(*files(spark, 3))  # two of the files are of one day
+    trend = DailyTrend(wh)
+    trend.revise()
+    stored = spark.read.parquet(wh.path("daily_visitors"))
+    assert stored.count() == stored.select("business_day", "restaurant_name", "first_name").distinct().count()
+    assert {(r.restaurant_name, r.business_day): r.unique_visitors_count for r in trend.table().collect()} == {k: v[1] for k, v in plain_trend(3).items()}
+
+
 @pytest.fixture(scope="module")
 def landed(spark, data_dir):
     from platewise.session import new_work_dir
