@@ -132,11 +132,12 @@ def test_repeated_passages_are_found_and_cut(docs, nothing):
     assert compact_windows.repeated_passages(nothing).count() == 0
 
 
-def test_windows_of_a_signature_meet_in_one_shuffle(docs, monkeypatch):
+def test_windows_of_a_signature_meet_in_one_shuffle(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
     plans, saved = [], compact_windows.saved
     monkeypatch.setattr(compact_windows, "saved", lambda df, label: plans.append(df._jdf.queryExecution().sparkPlan().toString()) or saved(df, label))
     compact_windows.repeated_passages(docs)
-    assert len(plans) == 1 and "Join" not in plans[0] and plans[0].count("Exchange") <= 1
+    assert len(plans) == 1 and "Join" not in plans[0] and plans[0].count("RepartitionByExpression") + plans[0].count("Exchange") == 1
 
 
 def test_passages_are_compared_with_every_earlier_document(spark):
