@@ -54,3 +54,9 @@ def test_pairs_keep_their_hashed_ids(spark):
     ids = fact.orderBy("transaction_id").collect()
     assert both == {(ids[0].restaurant_id, ids[0].customer_id, None): 4, (ids[0].restaurant_id, None, ids[0].food_id): 2,
                     (ids[0].restaurant_id, None, ids[1].food_id): 2}
+
+
+def test_visits_follow_from_those_of_each_customer(spark):
+    per_customer = spark.createDataFrame([("inn", "Ann", 2), ("inn", "Bo", 1), ("inn", None, 4), (None, "Ann", 3)], "restaurant_name string, first_name string, visit_count long")
+    found = {r.restaurant_name: (r.unique_visitors_count, r.visitors_count) for r in summaries.visits_of_customers(per_customer).collect()}
+    assert found == {"inn": (2, 7), None: (1, 3)}
