@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,20 +30,27 @@ LONGEST_STRETCH = 48  # strings that start in one stretch
 BYTES_PER_PART = 4 << 20
 BATCH_STRINGS = 1 << 20  # sorted at a time; many small batches would be merged again and again
 FACTOR = 0x9E3779B97F4A7C15
+HASH_BLOCK = 1 << 14
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
+@cache
+def _powers(factor: int, count: int) -> np.ndarray:
+    """1, factor, factor**2, ... modulo 2**64."""
+    powers = np.full(count, factor, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
 def rolling_hashes(raw: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every substring of ``size`` bytes, put together from halves."""
-    part, width, out, done = BYTE_CODES[raw], 1, None, 0
-    while True:
-        power = np.uint64(pow(FACTOR, width, 1 << 64))
-        if size & width:
-            out = part if out is None else out[: len(part) - done] * power + part[done:]
-            done += width
-        if 2 * width > size:
-            return mixed(out[: max(len(raw) - size + 1, 0)])
-        part, width = part[:-width] * power + part[width:], 2 * width
+    """A hash of every substring of ``size`` bytes, from sums over blocks that fit a processor's cache."""
+    out = np.empty(max(len(raw) - size + 1, 0), np.uint64)
+    powers, inverses = _powers(FACTOR, HASH_BLOCK + size), _powers(pow(FACTOR, -1, 1 << 64), HASH_BLOCK)
+    for at in range(0, len(out), HASH_BLOCK):
+        part = raw[at: at + HASH_BLOCK + size - 1]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[part] * powers[: len(part)], dtype=np.uint64)])
+        out[at: at + HASH_BLOCK] = mixed((sums[size:] - sums[:-size]) * inverses[: len(sums) - size])
+    return out
 
 
 def sliding_least(values: np.ndarray, size: int) -> np.ndarray:
@@ -67,17 +75,18 @@ class SuffixLevels:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     @staticmethod
-    def _sorted(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind="stable")
-        keys, docs = keys[order], docs[order]
+    def _distinct(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
         return keys[first], np.minimum.reduceat(docs, first) if len(first) else docs
 
     def add(self, keys: np.ndarray, docs: np.ndarray) -> None:
-        level = self._sorted(keys, docs)
+        """Take in sorted suffixes."""
+        level = self._distinct(keys, docs)
         while self.levels and len(self.levels[-1][0]) <= 2 * len(level[0]):
             other = self.levels.pop()
-            level = self._sorted(np.concatenate([other[0], level[0]]), np.concatenate([other[1], level[1]]))
+            keys, docs = np.concatenate([other[0], level[0]]), np.concatenate([other[1], level[1]])
+            order = np.argsort(keys, kind="stable")
+            level = self._distinct(keys[order], docs[order])
         self.levels.append(level)
 
     def earliest(self, keys: np.ndarray) -> np.ndarray:
@@ -115,16 +124,18 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 continue
             least = sliding_least(rolling_hashes(raw, GRAM), length - GRAM + 1)
             # Strings that start in the last bytes of a document would cross into the next.
-            owner = np.repeat(np.arange(len(texts)), np.diff(offsets))[: len(least)]
-            usable = np.arange(len(least)) + length <= offsets[owner + 1]
+            edges = np.concatenate([offsets[:-1], np.maximum(offsets[1:] - length + 1, offsets[:-1])])
             change = np.ones(len(least), bool)
-            change[1:] = (least[1:] != least[:-1]) | (owner[1:] != owner[:-1]) | (usable[1:] != usable[:-1])
+            change[1:] = least[1:] != least[:-1]
+            change[edges[edges < len(least)]] = True
             first = np.flatnonzero(change)
             count = np.diff(np.append(first, len(least)))
-            first, count = first[usable[first]], count[usable[first]]
+            owner = np.searchsorted(offsets, first, "right") - 1
+            usable = first + length <= offsets[owner + 1]
+            first, count, owner = first[usable], count[usable], owner[usable]
             pieces = -(-count // LONGEST_STRETCH)
             nth = spread(np.zeros(len(first), np.int64), pieces)
-            first = np.repeat(first, pieces) + nth * LONGEST_STRETCH
+            first, owner = np.repeat(first, pieces) + nth * LONGEST_STRETCH, np.repeat(owner, pieces)
             count = np.minimum(np.repeat(count, pieces) - nth * LONGEST_STRETCH, LONGEST_STRETCH)
             if not len(first):
                 continue
@@ -133,26 +144,26 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
             content = mixed(strings[first] + mixed(strings[first + count - 1] + count.astype(np.uint64)))
             del strings
             # Of equal stretches, those of later documents are settled here.
-            order = np.lexsort((ids[owner[first]], content))
-            new = np.concatenate([[True], content[order][1:] != content[order][:-1]])
-            earliest = ids[owner[first[order]]][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+            order = np.argsort(content)
+            starts = np.flatnonzero(np.concatenate([[True], np.diff(content[order]) != 0]))
+            earliest = np.minimum.reduceat(ids[owner[order]], starts)
             settled = np.zeros(len(first), bool)
-            settled[order] = ids[owner[first[order]]] > earliest
+            settled[order] = ids[owner[order]] > np.repeat(earliest, np.diff(np.append(starts, len(order))))
             versions = batch["version"].to_numpy()
-            own, at, n = owner[first[settled]], first[settled], count[settled]
+            own, at, n = owner[settled], first[settled], count[settled]
             found = list(_spans_by_document(own, at - offsets[own], at - offsets[own] + n - 1 + length))
             rows = [o for o, _ in found]
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(len(found)) % parts, pa.int64()), pa.array(ids[rows], pa.int64()), pa.array(versions[rows], pa.int64()),
                 pa.array([s for _, s in found], pa.binary()), pa.nulls(len(found), pa.binary())], names)
-            first, count = first[~settled], count[~settled]
+            first, count, owner = first[~settled], count[~settled], owner[~settled]
             gram = least[first]
             part = (gram % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             out = []
             for p, own in zip(*_groups(part[order], order), strict=True):
                 n, start = count[own], first[own]
-                rows = owner[start]
+                rows = owner[own]
                 text = raw[spread(start, n + length - 1)]
                 head = np.array([len(own)], "<i8").tobytes() + (gram[own] // np.uint64(parts)).astype("<u4").tobytes()
                 used, code = np.unique(rows, return_inverse=True)
@@ -169,11 +180,11 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
         part = part[part["stretches"].notna()]
         grams = [np.frombuffer(x, "<u4", offset=8) for x in part["spans"]]
         if grams:
-            values, used = np.unique(np.concatenate(grams), return_counts=True)
-            shared = values[used > 1]
+            _, place, used = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+            shared = np.split(used[place] > 1, np.cumsum([len(gram) for gram in grams])[:-1])
             index, batches = SuffixLevels(), []
-            for batch in _large_batches(_suffixes(zstandard.decompress(packed), np.isin(gram, shared), length)
-                                        for gram, packed in zip(grams, part["stretches"], strict=True)):
+            for batch in _large_batches(_suffixes(zstandard.decompress(packed), wanted, length)
+                                        for wanted, packed in zip(shared, part["stretches"], strict=True)):
                 batches.append(batch)
                 keys, count, own, _, ids, _ = batch
                 order = np.argsort(keys)
@@ -183,8 +194,10 @@ def repeated_spans(docs: DataFrame, length: int, parts: int) -> DataFrame:
                 earliest = np.empty(len(keys), np.int64)
                 earliest[order] = index.earliest(keys[order])
                 again = np.flatnonzero(earliest < np.repeat(ids[own], count))
-                run = np.concatenate([[True], (np.diff(again) > 1) | (np.diff(np.repeat(np.arange(len(count)), count)[again]) > 0)])[: len(again)]
-                at, who = spread(start, count)[again], np.repeat(own, count)[again]
+                end = np.cumsum(count)
+                stretch = np.searchsorted(end, again, "right")
+                run = np.concatenate([[True], (np.diff(again) > 1) | (np.diff(stretch) > 0)])[: len(again)]
+                at, who = again + (start - end + count)[stretch], own[stretch]
                 edge = np.flatnonzero(run)
                 last = np.append(edge[1:], len(again))[: len(edge)] - 1
                 found = list(_spans_by_document(who[edge], at[edge], at[last] + length))

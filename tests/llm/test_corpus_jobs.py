@@ -4,14 +4,15 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from platewise.llm import (compact_windows, jaccard_join, language_id, outliers, packing, sharding, suffix_index,
-                           templates, toxicity, url_rules)
+from platewise.llm import (compact_windows, jaccard_join, language_id, outliers, packing, sharding, storage,
+                           suffix_index, templates, toxicity, url_rules)
 
 WORDS = [a + b for a in ("ba", "ke", "li", "mo", "ru", "ta") for b in ("n", "s", "r", "lo", "mi", "de", "")]
 SCHEMA = "doc_id long, text string, lang string, source string, size long, shard string, node string"
@@ -120,6 +121,30 @@ def test_small_batches_of_strings_are_sorted_together():
         assert (versions == -ids).all()
 
 
+def test_equal_strings_hash_alike_across_blocks():
+    raw = np.random.default_rng(1).integers(0, 255, 3 * suffix_index.HASH_BLOCK + 7, np.uint8)
+    raw[-90:] = raw[suffix_index.HASH_BLOCK - 40: suffix_index.HASH_BLOCK + 50]
+    hashes = suffix_index.rolling_hashes(raw, 50)
+    assert len(hashes) == len(raw) - 49 and len(np.unique(hashes)) == len(hashes) - 41
+    assert (hashes[-41:] == hashes[suffix_index.HASH_BLOCK - 40: suffix_index.HASH_BLOCK + 1]).all()
+    assert len(suffix_index.rolling_hashes(raw[:49], 50)) == 0
+
+
+def test_a_saved_table_leaves_no_shuffled_rows_on_disk(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().toString()
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", files))
+
+    before = shuffled()
+    table = storage.saved(spark.range(1000).repartition(4, "id"), "test")
+    for _ in range(50):  # files are removed in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 1000
+
+
 def test_repeated_passages_are_found_and_cut(docs, nothing):
     texts = texts_by_id(docs)
     flagged = {r.doc_id for r in compact_windows.repeated_passages(docs).collect()}
