@@ -245,6 +245,7 @@ def without_repeated_passages(docs: DataFrame, passage: int = PASSAGE) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null")
     spans = _spans(texts, passage).groupBy(F.col("doc_id").alias("of_doc"), F.col("version").alias("of_text")).agg(
         F.collect_set(F.array("first_word", "last_word")).alias("spans"))
+    spans = saved(spans, "repeated-spans")  # the search leaves the disks before whole texts are shuffled
     columns = docs.columns
     own = [f"own_{i}" for i in range(len(columns))]  # names that no column added here has
     doc_id, text = own[columns.index("doc_id")], own[columns.index("text")]

@@ -165,6 +165,13 @@ def test_windows_of_a_signature_meet_in_one_shuffle(spark, monkeypatch):
     assert len(plans) == 1 and "Join" not in plans[0] and plans[0].count("RepartitionByExpression") + plans[0].count("Exchange") == 1
 
 
+def test_texts_are_cut_once_the_search_for_passages_is_stored(spark):
+    """Else what the search shuffled is still on the disks while whole texts are shuffled."""
+    docs = spark.createDataFrame(list(enumerate(made_up_texts())), "doc_id long, text string")
+    plan = compact_windows.without_repeated_passages(docs)._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" in plan and "FlatMapGroupsInPandas" not in plan and "Aggregate" not in plan
+
+
 def test_passages_are_compared_with_every_earlier_document(spark):
     """The copied passage starts with a phrase that many documents before and between have too."""
     draw = random.Random(8)
