@@ -6,7 +6,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from platewise.functions.csv import field_values, is_well_quoted
-from platewise.operators import messages, payloads
+from platewise.functions.text import RAW_COST
+from platewise.operators import clean, messages, payloads
 from platewise.sources import landing
 from tests.landing_fixtures import landing as make_landing
 
@@ -131,3 +132,15 @@ def test_message_parsing_and_quarantine(spark):
     assert (sales["e1"].restaurant_name, sales["e1"].food_cost) == ("r1", Decimal("4.13"))
     late = {r.event_id: r.lateness_seconds for r in messages.late_events(messages.first_records(parsed)).collect()}
     assert late == {"e2": 14398}
+
+
+def test_only_names_that_are_read_are_trimmed(spark):
+    raw = spark.createDataFrame(
+        [(" inn　", "soup", "Ann", "1.005", "a"), ("inn", None, "Ann", "1", "a"), ("inn", "soup", None, "1", "a"), (" ", "", "\t", "-0.004", "a"),
+         ("inn", "soup", "Ann", None, "a"), ("inn", "soup", "Ann", "1", None), ("inn", "soup", "Ann", "999999999999999.999", "a")],
+        "restaurant_names string, food_names string, first_name string, food_cost string, filename string",
+    ).withColumns({"food_cost": F.col("food_cost").cast(RAW_COST), "loaded_at": F.current_timestamp(), "transaction_id": F.lit("t")})
+    staged = clean.clean_sales(raw)
+    assert sorted((r.restaurant_name, r.food_name, r.first_name, str(r.food_cost)) for r in staged.collect()) == [
+        ("", "", "\t", "0.00"), ("inn", "soup", "Ann", "1.01"), ("inn", "soup", "Ann", "1000000000000000.00")]
+    assert staged.select("restaurant_name")._jdf.queryExecution().optimizedPlan().toString().count("trim(") == 1
